@@ -1,0 +1,30 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast to every task. A station row is
+# well under 100 bytes, so this stays far below executor memory.
+DIMENSION_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is left to a
+    shuffle join, where adaptive execution splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys`` (a semi-join)."""
+    return df.join(keys, on, "left_semi")
+
+
+def drop_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key occurs nowhere in ``keys`` (an anti-join)."""
+    return df.join(keys, on, "left_anti")
