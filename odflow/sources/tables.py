@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from odflow.session import checkpoint_dir, warehouse_root
 
 LAYERS = ("bronze", "silver", "gold")
+# Partition columns holding text labels; a path read would otherwise type
+# month labels such as 202606 as numbers.
+TEXT_PARTITIONS = ("ym",)
 
 # The raw trip export columns, in export order, with their Korean header names.
 RAW_TRIP_COLUMNS = (
@@ -105,7 +108,10 @@ class Lakehouse:
             r = r.schema(schema)
         df = r.load(self.path(layer, name))
         if schema is not None:
-            df = df.select(*schema.fieldNames())
+            return df.select(*schema.fieldNames())
+        for c in TEXT_PARTITIONS:
+            if c in df.columns:
+                df = df.withColumn(c, F.col(c).cast("string"))
         return df
 
     def exists(self, layer: str, name: str) -> bool:
