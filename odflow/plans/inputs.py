@@ -15,12 +15,24 @@ LANDING_FILES = "landing_files"
 INPUT_TABLES = (RAW_TRIPS, LANDED_LINES, STATION_MASTER, STATION_SHEET, LANDING_FILES)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan has fewer splits than cores.
+
+    A table stored as one file with one row group is read by one task, which
+    would then also do all the typing; such a table is small, so a
+    round-robin repartition costs little. A large table already has many
+    splits and is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw_trips(spark: SparkSession, source: str) -> DataFrame:
-    return read_input(spark, source, RAW_TRIPS)
+    return spread(read_input(spark, source, RAW_TRIPS))
 
 
 def landed_lines(spark: SparkSession, source: str) -> DataFrame:
-    return read_input(spark, source, LANDED_LINES)
+    return spread(read_input(spark, source, LANDED_LINES))
 
 
 def station_master(spark: SparkSession, source: str) -> DataFrame:
