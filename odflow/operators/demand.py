@@ -143,12 +143,17 @@ def fit_demand(rows: DataFrame, params: BoostingParams = BoostingParams(),
         stages.append(indexer)
     stages += _feature_stages(features, with_station)
     prep = PipelineModel(stages)
+    # One cached partition per core: each boosting round runs several passes
+    # over the rows, and tasks of even size keep every core busy. Every ten
+    # rounds the running predictions are checkpointed, so a lost executor
+    # never replays the whole boosting history.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     train = (prep.transform(rows.filter(~F.col("is_test")))
-             .select("features", F.col(TARGET).cast("double").alias("label")).cache())
+             .select("features", F.col(TARGET).cast("double").alias("label")).repartition(cores).cache())
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                        maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.step_size,
                        seed=params.seed, maxBins=params.max_bins, checkpointInterval=10,
-                       cacheNodeIds=True)
+                       cacheNodeIds=False)
     model = gbt.fit(train)
     train.unpersist()
     return PipelineModel(stages + [model])

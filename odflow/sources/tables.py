@@ -49,20 +49,24 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Export CSV files with a header, every column as text.
+    """Export CSV files of one column layout, every column as text.
 
-    The header is checked against the expected names (``enforceSchema=false``),
-    so files with another column order fail instead of being misaligned. The
-    Korean header names are renamed to the English column names once, here.
+    Columns are mapped by their header names, whatever the file's order; a
+    byte-order mark in the header is dropped and the Korean names are renamed
+    to the English column names once, here. A header that lacks one of the
+    ten columns raises. Files of different layouts are read separately,
+    since one CSV read applies the first file's header to all of them.
     """
-    if encoding.upper() not in ("UTF-8", "UTF8"):
+    if encoding.upper().replace("-", "") != "UTF8":
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    header = T.StructType([T.StructField(k, T.StringType(), True) for _, k in RAW_TRIP_COLUMNS])
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("enforceSchema", False).option("encoding", encoding)
-          .schema(header).csv(path))
+    df = (spark.read.option("header", True).option("inferSchema", False).option("encoding", encoding)
+          .option("escape", "\"").option("mode", "PERMISSIVE").csv(path))
+    names = {c.lstrip("\ufeff").strip("\r"): c for c in df.columns}
+    missing = [k for _, k in RAW_TRIP_COLUMNS if k not in names]
+    if missing:
+        raise ValueError(f"export header lacks {missing}: {path}")
     return df.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-                     *[F.col(f"`{k}`").alias(c) for c, k in RAW_TRIP_COLUMNS])
+                     *[F.col(f"`{names[k]}`").alias(c) for c, k in RAW_TRIP_COLUMNS])
 
 
 class Lakehouse:
