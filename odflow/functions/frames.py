@@ -1,0 +1,37 @@
+"""Small DataFrame helpers for column names, types and previews."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Renames columns, non-ASCII names included; other columns stay."""
+    return df.withColumnsRenamed(mapping)
+
+
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strips surrounding whitespace (and a byte-order mark) from every column name."""
+    return df.toDF(*[c.lstrip("\ufeff").strip() for c in df.columns])
+
+
+def as_strings(df: DataFrame) -> DataFrame:
+    """Every column cast to text; NULL stays NULL."""
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+
+
+def pick_columns(df: DataFrame, positions: dict[str, int]) -> DataFrame:
+    """Columns chosen by position and named: {name: position}."""
+    cols = df.columns
+    return df.select(*[F.col(f"`{cols[i]}`").alias(name) for name, i in positions.items()])
+
+
+def where_equal(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose column equals the value (NULL never equals)."""
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def preview(df: DataFrame, n: int, order_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """The first ``n`` rows in a stated order, so a preview can be compared."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)

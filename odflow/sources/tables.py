@@ -69,6 +69,14 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
                      *[F.col(f"`{names[k]}`").alias(c) for c, k in RAW_TRIP_COLUMNS])
 
 
+def list_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a landing folder as a table: path, file_name, size_bytes and
+    modified_at. File contents are never read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("path"), F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+
+
 class Lakehouse:
     """Layer tables under one root folder."""
 

@@ -1,0 +1,32 @@
+import os
+import tempfile
+
+from odflow.functions import frames
+from odflow.sources.tables import list_landing
+
+
+def test_header_and_type_helpers(spark):
+    df = spark.createDataFrame([(1, 2.5, None)], "` 대여소번호 ` int, `lat ` double, dock string")
+    clean = frames.trim_headers(df)
+    assert clean.columns == ["대여소번호", "lat", "dock"]
+    s = frames.as_strings(clean)
+    assert [f.dataType.simpleString() for f in s.schema] == ["string"] * 3
+    assert tuple(s.first()) == ("1", "2.5", None)
+    picked = frames.pick_columns(s, {"station_no": 0, "dock_count": 2})
+    assert picked.columns == ["station_no", "dock_count"]
+    assert frames.rename_columns(picked, {"station_no": "번호"}).columns == ["번호", "dock_count"]
+
+
+def test_preview_and_equality(spark):
+    df = spark.createDataFrame([(3, "b"), (1, "a"), (None, "c"), (1, "z")], "k int, v string")
+    assert [tuple(r) for r in frames.preview(df, 2, ["k", "v"]).collect()] == [(None, "c"), (1, "a")]
+    assert frames.where_equal(df, "k", 1).count() == 2
+
+
+def test_list_landing(spark):
+    d = tempfile.mkdtemp(prefix="odflow-landing-")
+    for name, size in (("od_202601.csv", 10), ("station_list.csv", 3)):
+        with open(os.path.join(d, name), "wb") as f:
+            f.write(b"x" * size)
+    got = {r.file_name: r.size_bytes for r in list_landing(spark, d).collect()}
+    assert got == {"od_202601.csv": 10, "station_list.csv": 3}
