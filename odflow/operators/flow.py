@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing as P
+from odflow.operators.joins import broadcast_if_small
 
 DEPARTURE, ARRIVAL = 0, 1
 
@@ -149,3 +150,20 @@ def demand_features(flow: DataFrame) -> DataFrame:
     return flow.groupBy(*keys).agg(F.sum("outflow").cast("bigint").alias("outflow"),
                                    F.sum("inflow").cast("bigint").alias("inflow"),
                                    F.sum("net_flow").cast("bigint").alias("net_flow"))
+
+
+def capacity_alerts(rush: DataFrame, info: DataFrame) -> DataFrame:
+    """Morning-peak station-days whose shortage exceeds the station's dock count.
+
+    Such a station empties more than once in the peak, so one restocking run
+    cannot cover it. Dock counts come from the workbook (a small, checked
+    broadcast); stations without a readable dock count are left out.
+    """
+    docks = (info.select("station_id", P.integer("dock_count").alias("dock_count"))
+             .filter(F.col("dock_count").isNotNull())
+             .groupBy("station_id").agg(F.min("dock_count").alias("dock_count")))
+    joined = rush.join(broadcast_if_small(docks), "station_id")
+    shortage = -F.col("rush_net_flow")
+    return joined.filter(shortage > F.col("dock_count")).select(
+        "station_id", "station_name", "service_date", "weekday", "rush_net_flow", "dock_count",
+        (shortage - F.col("dock_count")).cast("bigint").alias("shortage_over_docks"))

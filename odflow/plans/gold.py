@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from odflow.operators import flow, ranking
 from odflow.plans import inputs
 from odflow.sources.tables import Lakehouse
+from odflow.sources.workbook import sheet_stations
 
 NET_FLOW_TABLE = ("gold", "station_net_flow")
 RUSH_TABLE = ("gold", "rush_hour_rebalancing")
@@ -91,3 +92,9 @@ def demand_features(spark: SparkSession, source: str, lake: Lakehouse | None = N
     """Builds and writes the model feature table, replacing its contents."""
     lake = lake or Lakehouse(spark)
     return lake.write(flow.demand_features(_net_flow(spark, source)), *FEATURES_TABLE)
+
+
+def station_capacity_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Morning-peak station-days whose shortage exceeds the station's docks."""
+    rush = flow.rush_balance(_net_flow(spark, source))
+    return flow.capacity_alerts(rush, sheet_stations(inputs.station_sheet(spark, source)))
