@@ -79,3 +79,12 @@ def test_run_log_appends(spark, lake, runs):
     forecast.model_run_log(spark, src, lake=lake)
     assert sorted(r.run_name for r in first) == ["all_stations", "outlier_removed", "single_station"]
     assert lake.read(*forecast.RUNS_TABLE).count() == 6
+
+
+def test_holdout_predictions_beat_mean(spark, runs):
+    src, run = runs
+    rows = demand.training_rows(forecast.features(spark, src))
+    scored = forecast.holdout_predictions(spark, src)
+    assert scored.count() == run.test_rows
+    mae = scored.agg(F.avg(F.abs(F.col("outflow") - F.col("prediction")))).first()[0]
+    assert mae == pytest.approx(run.mae) and mae < demand.mean_baseline_mae(rows)

@@ -14,3 +14,23 @@ def test_enrichment_broadcasts_stations_and_scans_once(spark):
     assert "BroadcastHashJoin" in plan
     assert plan.count("od_trips_raw.parquet") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_month_filter_prunes_partitions(spark, lake):
+    from pyspark.sql import functions as F
+
+    from odflow.plans import inputs, months
+    src = data_dir("sf0.001")
+    months.write_months(months.with_month(inputs.raw_trips(spark, src)), lake)
+    one = lake.read(*months.MONTH_TABLE).filter(F.col("ym") == "202606")
+    plan = _plan(one)
+    assert "PartitionFilters: [isnotnull(ym" in plan and "202606" in plan
+
+
+def test_flow_jobs_run_no_python(spark):
+    from odflow.plans import audits
+    src = data_dir("sf0.001")
+    for df in (gold.shortage_ranking(spark, src), gold.balanced_net_flow(spark, src),
+               audits.key_coverage(spark, src), gold.rush_hour_totals(spark, src)):
+        plan = _plan(df)
+        assert "Python" not in plan
