@@ -166,7 +166,7 @@ def error_metrics(scored: DataFrame, actual: str = TARGET, predicted: str = "pre
     return r["mae"], r["rmse"]
 
 
-def mean_baseline_mae(split_rows: DataFrame, actual: str = TARGET) -> float | None:
+def mean_predictor_mae(split_rows: DataFrame, actual: str = TARGET) -> float | None:
     """MAE on the test rows of predicting the training rows' mean."""
     m = split_rows.filter(~F.col("is_test")).agg(F.avg(actual)).first()[0]
     if m is None:

@@ -27,7 +27,7 @@ def test_split_is_stable_and_near_share(spark, runs):
 def test_all_station_model_beats_mean(spark, runs):
     src, run = runs
     rows = demand.training_rows(forecast.features(spark, src))
-    assert run.mae < demand.mean_baseline_mae(rows)
+    assert run.mae < demand.mean_predictor_mae(rows)
     assert run.rmse >= run.mae
     assert run.train_rows + run.test_rows == rows.count()
 
@@ -61,7 +61,7 @@ def test_outlier_removed_model_beats_mean(spark, runs):
     feats = forecast.features(spark, src)
     from odflow.operators import outliers
     kept = demand.training_rows(outliers.drop_outlier_stations(feats, threshold=run.threshold))
-    assert run.mae < demand.mean_baseline_mae(kept)
+    assert run.mae < demand.mean_predictor_mae(kept)
     assert run.train_rows + run.test_rows == run.extra["rows_kept"]
 
 
@@ -70,7 +70,7 @@ def test_single_station_model_near_mean(spark, runs):
     run = forecast.single_station_run(spark, src)
     feats = forecast.features(spark, src)
     rows = demand.training_rows(feats.filter(F.col("station_id") == run.station_id))
-    assert run.mae <= 1.1 * demand.mean_baseline_mae(rows)
+    assert run.mae <= 1.1 * demand.mean_predictor_mae(rows)
 
 
 def test_run_log_appends(spark, lake, runs):
@@ -87,4 +87,4 @@ def test_holdout_predictions_beat_mean(spark, runs):
     scored = forecast.holdout_predictions(spark, src)
     assert scored.count() == run.test_rows
     mae = scored.agg(F.avg(F.abs(F.col("outflow") - F.col("prediction")))).first()[0]
-    assert mae == pytest.approx(run.mae) and mae < demand.mean_baseline_mae(rows)
+    assert mae == pytest.approx(run.mae) and mae < demand.mean_predictor_mae(rows)
