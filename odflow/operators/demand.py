@@ -14,6 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.operators.joins import broadcast_if_small
 from odflow.operators.ranking import rank_all
 from odflow.session import checkpoint_dir
 
@@ -87,7 +88,7 @@ def model_rows(features: DataFrame, codes: DataFrame | None = None) -> DataFrame
     """Feature rows with a station id, with station and day-part codes."""
     rows = features.filter(F.col("station_id").isNotNull())
     codes = station_codes(rows) if codes is None else codes
-    return rows.join(F.broadcast(codes), "station_id").select(
+    return rows.join(broadcast_if_small(codes), "station_id").select(
         "station_id", "station_name", "lat", "lon", "service_date", "weekday", "hour", "station_code",
         day_part_code().alias("day_part_code"), F.col("outflow").cast("bigint").alias("outflow"))
 
