@@ -30,20 +30,26 @@ def _split(table_path, out_dir, key, parts):
 
 
 def test_landed_stream_exactly_once(spark):
+    """Lines shuffled over seven inputs, so headers may come after their data
+    lines; the inputs arrive in two waves with a restart in between."""
     scratch = tempfile.mkdtemp(prefix="odflow-stream-")
     landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
     path = os.path.join(data_dir("sf0.01"), "landed_lines.parquet")
-    _split(path, landing, "file_name", 0)
+    t = pq.read_table(path).to_pandas().sample(frac=1.0, random_state=7).reset_index(drop=True)
+    chunks = [t.iloc[i::7] for i in range(7)]
     lake = Lakehouse(spark, os.path.join(scratch, "lake"))
     ck = os.path.join(scratch, "ck")
-    q = landed_ingest.start_landed_ingest(spark, landing, lake, ck, max_files_per_trigger=1)
-    q.awaitTermination()
-    q = landed_ingest.start_landed_ingest(spark, landing, lake, ck, max_files_per_trigger=1)
-    q.awaitTermination()
+    for wave in (chunks[:3], chunks[3:]):
+        for c in wave:
+            c.to_parquet(os.path.join(landing, f"part-{len(os.listdir(landing)):03d}.parquet"), index=False)
+        q = landed_ingest.start_landed_ingest(spark, landing, lake, ck, max_files_per_trigger=2)
+        q.awaitTermination()
     lines = spark.read.parquet(path)
     want = compare.rows_of_spark(landed.scan_all(lines))
     assert compare.rows_of_spark(landed_ingest.ingested_rows(lake)) == want
-    assert landed_ingest.quarantined_lines(lake).count() == landed.quarantine(lines).count()
+    assert (compare.rows_of_spark(landed_ingest.quarantined_lines(lake))
+            == compare.rows_of_spark(landed.quarantine(lines).select("file_name", "line_no", "reason", "line")))
 
 
 def test_station_flow_stream_equals_batch(spark):
