@@ -167,3 +167,21 @@ def capacity_alerts(rush: DataFrame, info: DataFrame) -> DataFrame:
     return joined.filter(shortage > F.col("dock_count")).select(
         "station_id", "station_name", "service_date", "weekday", "rush_net_flow", "dock_count",
         (shortage - F.col("dock_count")).cast("bigint").alias("shortage_over_docks"))
+
+
+def weekly_trend(balanced: DataFrame) -> DataFrame:
+    """Net flow per station, week (starting Monday) and hour of day, beside the
+    same hour of the calendar week before.
+
+    The previous week is matched by an equi-join on the week start shifted by
+    seven days, so a missing week gives NULL rather than an older week.
+    Undated rows and NULL station ids are left out.
+    """
+    weekly = (balanced.filter(F.col("station_id").isNotNull() & F.col("service_date").isNotNull())
+              .groupBy("station_id", F.to_date(F.date_trunc("week", "service_date")).alias("week_start"), "hour")
+              .agg(F.sum("net_flow").cast("bigint").alias("net_flow")))
+    prev = weekly.select("station_id", F.date_add("week_start", 7).alias("week_start"), "hour",
+                         F.col("net_flow").alias("prev_net_flow"))
+    joined = weekly.join(prev, ["station_id", "week_start", "hour"], "left")
+    return joined.select("station_id", "week_start", "hour", "net_flow", "prev_net_flow",
+                         (F.col("net_flow") - F.col("prev_net_flow")).alias("change"))

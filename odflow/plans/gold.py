@@ -98,3 +98,8 @@ def station_capacity_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Morning-peak station-days whose shortage exceeds the station's docks."""
     rush = flow.rush_balance(_net_flow(spark, source))
     return flow.capacity_alerts(rush, sheet_stations(inputs.station_sheet(spark, source)))
+
+
+def weekly_flow_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Week-over-week change of each station's net flow per hour of day."""
+    return flow.weekly_trend(flow.balanced_net_flow(inputs.valid_typed(spark, source)))
