@@ -185,3 +185,10 @@ def weekly_trend(balanced: DataFrame) -> DataFrame:
     joined = weekly.join(prev, ["station_id", "week_start", "hour"], "left")
     return joined.select("station_id", "week_start", "hour", "net_flow", "prev_net_flow",
                          (F.col("net_flow") - F.col("prev_net_flow")).alias("change"))
+
+
+def od_pair_flows(valid: DataFrame) -> DataFrame:
+    """Trips and rows per origin-destination pair and day part, the weighted
+    edges of the station graph. A hot pair costs one partial row per task."""
+    return (valid.groupBy("origin_id", "dest_id", P.day_part("hour").alias("day_part"))
+            .agg(F.sum("trip_count").cast("bigint").alias("trips"), F.count(F.lit(1)).alias("rows")))

@@ -103,3 +103,8 @@ def station_capacity_alerts(spark: SparkSession, source: str) -> DataFrame:
 def weekly_flow_trend(spark: SparkSession, source: str) -> DataFrame:
     """Week-over-week change of each station's net flow per hour of day."""
     return flow.weekly_trend(flow.balanced_net_flow(inputs.valid_typed(spark, source)))
+
+
+def od_pair_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Trips per origin-destination pair and day part."""
+    return flow.od_pair_flows(inputs.valid_typed(spark, source))
