@@ -93,9 +93,16 @@ def attach_endpoints(trips: DataFrame, stations: DataFrame) -> DataFrame:
             .join(dest, F.col("dest_id") == dest["_dest_key"], "left").drop("_dest_key"))
 
 
-def enrich_trips(raw: DataFrame, master: DataFrame, strict: bool = False) -> DataFrame:
+def enrich_trips(raw: DataFrame, master: DataFrame, strict: bool = False, agg_basis: str | None = None) -> DataFrame:
     """The enriched trip table: typed, valid rows with coordinates, weekday, day part,
-    distance and speed."""
+    distance and speed.
+
+    ``agg_basis`` keeps only rows of one aggregation basis (compared exactly),
+    for data where two bases describe the same trips twice; by default every
+    row is kept.
+    """
+    if agg_basis is not None:
+        raw = raw.filter(F.col("agg_basis") == F.lit(agg_basis))
     trips = valid_trips(type_trips(raw, strict=strict))
     joined = attach_endpoints(trips, station_coordinates(master))
     return joined.select(

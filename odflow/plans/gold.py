@@ -13,6 +13,7 @@ NET_FLOW_TABLE = ("gold", "station_net_flow")
 RUSH_TABLE = ("gold", "rush_hour_rebalancing")
 FEATURES_TABLE = ("gold", "ml_features")
 
+FEATURE_ORDER = ("station_id", "service_date", "hour")
 SHORTAGE_ORDER = ("rush_net_flow", "station_id", "service_date", "station_name", "lat", "lon")
 WORST_SLOT_ORDER = ("net_flow", "station_id", "service_date", "hour", "station_name", "lat", "lon")
 
@@ -91,7 +92,7 @@ def worst_net_flow_slots(spark: SparkSession, source: str, k: int = 5) -> DataFr
 def demand_features(spark: SparkSession, source: str, lake: Lakehouse | None = None) -> DataFrame:
     """Builds and writes the model feature table, replacing its contents."""
     lake = lake or Lakehouse(spark)
-    return lake.write(flow.demand_features(_net_flow(spark, source)), *FEATURES_TABLE)
+    return lake.write(flow.demand_features(_net_flow(spark, source)), *FEATURES_TABLE, sort_within=FEATURE_ORDER)
 
 
 def station_capacity_alerts(spark: SparkSession, source: str) -> DataFrame:

@@ -26,7 +26,7 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     enriched = lake.write(enrich.enrich_trips(od_raw, lake.read(*ingest.MASTER_TABLE)), *silver.ENRICHED_TABLE)
     net = lake.write(flow.net_flow(enriched), *gold.NET_FLOW_TABLE)
     rush = lake.write(flow.rush_balance(net), *gold.RUSH_TABLE)
-    feats = lake.write(flow.demand_features(net), *gold.FEATURES_TABLE)
+    feats = lake.write(flow.demand_features(net), *gold.FEATURES_TABLE, sort_within=gold.FEATURE_ORDER)
     run = forecast.all_stations_run(spark, source, features_df=feats)
     forecast.save_model(run, forecast.demand.training_rows(feats).filter("NOT is_test"), lake)
     forecast.record_runs(spark, [run], lake)

@@ -100,3 +100,10 @@ def test_rank_all_matches_window(spark):
     got = sorted((r.position, r.i) for r in ranking.rank_all(df, order).collect())
     want = sorted((r.p, r.i) for r in df.select(F.row_number().over(Window.orderBy(*order)).alias("p"), "i").collect())
     assert got == want
+
+
+def test_agg_basis_filter(spark):
+    raw = raw_df(spark).withColumn("agg_basis", F.when(F.col("hhmm") == "0740", "end").otherwise("start"))
+    all_rows = enrich.enrich_trips(raw, master_df(spark)).count()
+    start = enrich.enrich_trips(raw, master_df(spark), agg_basis="start").count()
+    assert (all_rows, start) == (7, 6)
