@@ -146,11 +146,11 @@ class Lakehouse:
         staging = f"{checkpoint_dir(self.spark).rstrip('/')}/odflow-staging-{uuid.uuid4().hex}"
         keep(current).write.mode("errorifexists").format(self.fmt).save(staging)
         out = self.write(self.spark.read.format(self.fmt).schema(schema).load(staging), layer, name)
-        _delete_own_folder(self.spark, staging)
+        delete_own_folder(self.spark, staging)
         return out
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

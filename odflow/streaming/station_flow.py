@@ -22,7 +22,7 @@ from odflow.functions import months as M
 from odflow.functions import parsing as P
 from odflow.operators import enrich
 from odflow.session import checkpoint_dir
-from odflow.sources.tables import RAW_TRIP_SCHEMA, Lakehouse, _delete_own_folder
+from odflow.sources.tables import RAW_TRIP_SCHEMA, Lakehouse, delete_own_folder
 
 RESULT_TABLE = ("gold", "station_flow_live")
 KEY = ("station_id", "service_date", "hour")
@@ -66,7 +66,7 @@ def _upsert(lake: Lakehouse):
         merged.write.mode("errorifexists").parquet(staging)
         lake.write(spark.read.schema(merged.schema).parquet(staging), *RESULT_TABLE, partition_by=("ym",),
                    dynamic=True)
-        _delete_own_folder(spark, staging)
+        delete_own_folder(spark, staging)
         updates.unpersist()
     return upsert
 
