@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from odflow.functions import months as M
 from odflow.functions import parsing as P
