@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from odflow.llm.components import components
 from odflow.llm.shingles import mix, shingle_set
-from odflow.llm.stage import stored
+from odflow.llm.stage import row_key, stored
 from odflow.sources.tables import read_input
 
 COUNT_BUCKETS = 1 << 16   # size of the table of shingle counts, whatever the corpus
@@ -176,8 +176,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     groups = near_copy_groups(docs, id_col, text_col, width, percent)
     first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.coalesce(F.col(id_col).cast("string"), F.lit("\0null")).alias("_name")).distinct()
-    named = docs.withColumn("_name", F.coalesce(F.col(id_col).cast("string"), F.lit("\0null")))
+        row_key(id_col).alias("_name")).distinct()
+    named = docs.withColumn("_name", row_key(id_col))
     place = F.row_number().over(Window.partitionBy("_name").orderBy("_name"))
     return named.join(first, "_name", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
 

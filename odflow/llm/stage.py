@@ -27,4 +27,4 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def row_key(*columns: str) -> Column:
     """A 64-bit key made from a row's content: repeated rows share it, and null ids still have one."""
-    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0null")) for c in columns])
+    return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))])
