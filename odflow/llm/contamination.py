@@ -7,12 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from odflow.llm.stage import row_key, stored
+from odflow.llm.stage import maybe_in, row_key, stored
 from odflow.sources.tables import read_input
 
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"   # all ASCII but digits and lower-case letters
 SHINGLE = 3                # words in a shingle
-FILTER_WORDS = 1 << 14     # 64-bit words of the bitmap of benchmark shingles, whatever the benchmark
 
 
 def words_of(text: Column) -> Column:
@@ -37,23 +36,10 @@ def _windows(items: DataFrame, id_col: str, text_col: str, window: int) -> DataF
         "item", F.slice("words", F.col("at"), window).alias("words")).withColumn("window", F.xxhash64("words"))
 
 
-def _bitmap(shingles: DataFrame) -> Column:
-    """A bitmap of fixed size in which every given shingle has its bit set, as a scalar subquery."""
-    slot = F.pmod("shingle", F.lit(64 * FILTER_WORDS))
-    words = shingles.groupBy((slot / 64).cast("int").alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits"))
-    every = shingles.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("at"))
-    row = every.join(words, "at", "left").agg(F.transform(F.array_sort(F.collect_list(
-        F.struct("at", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))), lambda s: s["bits"]).alias("map"))
-    return row.scalar()
-
-
 def _hits(texts: DataFrame, shingles: DataFrame, width: int) -> DataFrame:
     """Where the texts hold any of the given shingles: (key, at, shingle), ``at`` from 0."""
     found = texts.select("key", F.posexplode(_shingles(F.col("words"), width)).alias("at", "shingle"))
-    slot = F.pmod("shingle", F.lit(64 * FILTER_WORDS))
-    maybe = F.getbit(F.get(_bitmap(shingles), (slot / 64).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
-    return found.where(maybe).join(shingles, "shingle", "left_semi").distinct()
+    return found.where(maybe_in(F.col("shingle"), shingles)).join(shingles, "shingle", "left_semi").distinct()
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id",

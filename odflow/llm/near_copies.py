@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odflow.llm.components import components
-from odflow.llm.shingles import mix, shingle_set
-from odflow.llm.stage import row_key, stored
+from odflow.llm.shingles import shingle_set
+from odflow.llm.stage import maybe_in, row_key, stored
 from odflow.sources.tables import read_input
 
 COUNT_BUCKETS = 1 << 16   # size of the table of shingle counts, whatever the corpus
-SIGNATURE_WORDS = 8       # 64-bit words of a document's bitmap signature
-SKETCHES = 4              # minima per document that find most groups before the exact join
+SIGNATURE_WORDS = 16      # 64-bit words of a document's bitmap signature
 
 
 def _facts(width: int):
-    """Per text: its number of shingles, minima under a few hash orders, and a bitmap of shingle parities."""
+    """Per text: its number of shingles and a bitmap of the parities of their hash buckets."""
     bits = 64 * SIGNATURE_WORDS
 
     def run(batches):
@@ -30,9 +30,8 @@ def _facts(width: int):
                 s = shingle_set(text, width)
                 if len(s):
                     odd = np.bincount(((s >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-                    minima = [int(mix(s + np.uint64(k)).min().view(np.int64)) for k in range(1, SKETCHES + 1)]
-                    out.append((key, len(s), minima, np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "n", "minima", "signature"])
+                    out.append((key, len(s), np.packbits(odd.astype(np.uint8)).view(np.int64)))
+            yield pd.DataFrame(out, columns=["key", "n", "signature"])
     return run
 
 
@@ -81,8 +80,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
+    wanted = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "wanted")
+    texts = stored(texts.where(maybe_in(F.col("key"), wanted)).join(wanted, "key", "left_semi").dropDuplicates(["key"]), "texts")
     both = (pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
             .join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a"))
     return both.select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
@@ -94,29 +93,41 @@ def _apart(rows: DataFrame, group: str) -> DataFrame:
     return rows.join(mixed.select("shingle"), "shingle", "left_semi")
 
 
-def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups in tiles of one shingle and two neighbouring size bands.
+def _near(percent: int) -> Column:
+    """An upper bound for the similarity of rows x and y of one shingle is high enough.
 
-    Similar sets differ in size by less than a band. What precedes and follows the shared shingle, and
-    the bits in which the signatures differ, bound the overlap from above.
+    The overlap is at most what precedes and what follows the shared shingle in both, and half of what
+    is left of both sizes after taking off the bits in which the signatures differ.
     """
+    differ = sum((F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])) for i in range(SIGNATURE_WORDS)), F.lit(0))
+    most = F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    both = F.col("x.n") + F.col("y.n")
+    return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+            & ((100 + percent) * most >= percent * both) & ((100 + percent) * (both - differ) >= 2 * percent * both))
+
+
+def _ends() -> list[Column]:
+    return [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
+
+
+def _leader_pairs(rows: DataFrame, percent: int, mixed: bool) -> DataFrame:
+    """Each text with its shingle's leader, if that is in another group and can be similar. The leader is
+    the least text, which is the same for many shingles, or, if ``mixed``, one drawn anew for each shingle."""
+    row = F.struct((F.xxhash64("shingle", "key") if mixed else F.lit(0)).alias("draw"), "key", "n", "place", "signature", "group")
+    leaders = rows.groupBy("shingle").agg(F.min(row).alias("y"))
+    return rows.select("shingle", row.alias("x")).join(leaders, "shingle").where("x.group != y.group").where(_near(percent)).select(*_ends()).distinct()
+
+
+def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups in tiles of one shingle and two neighbouring size bands. Similar sets
+    differ in size by less than a band."""
     step = max(math.log(100 / percent), 1e-3) * (1 + 1e-9)
+    row = F.struct("key", "n", "place", "signature", "group")
     rows = rows.withColumn("band", F.floor(F.log("n") / step))
-    x = rows.select("shingle", "band", *[F.col(c).alias(f"{c}_x") for c in ("key", "n", "place", "group", "signature")])
-    y = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"),
-                    *[F.col(c).alias(f"{c}_y") for c in ("key", "n", "place", "group", "signature")])
-    differ = sum((F.bit_count(F.col("signature_x")[i].bitwiseXOR(F.col("signature_y")[i]))
-                  for i in range(SIGNATURE_WORDS)), F.lit(0))
-    before = F.least("place_x", "place_y")
-    after = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
-    both = F.col("n_x") + F.col("n_y")
-    enough = lambda overlap: (100 + percent) * overlap >= percent * both
-    near = ((F.col("group_x") != F.col("group_y"))
-            & ((F.col("n_x") < F.col("n_y")) | ((F.col("n_x") == F.col("n_y")) & (F.col("key_x") < F.col("key_y"))))
-            & (100 * F.col("n_x") >= percent * F.col("n_y"))
-            & enough(before + after) & enough((both - differ) / 2))
-    return x.join(y, ["shingle", "band"]).where(near).select(
-        F.least("key_x", "key_y").alias("a"), F.greatest("key_x", "key_y").alias("b")).distinct()
+    x = rows.select("shingle", "band", row.alias("x"))
+    y = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), row.alias("y"))
+    once = F.struct("x.n", "x.key") < F.struct("y.n", "y.key")
+    return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & _near(percent)).select(*_ends()).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -128,10 +139,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     split at ASCII white space and compared with ASCII case ignored; a text of fewer than ``width`` words
     has one shingle.
 
-    Method: equal texts are one unit. Units that share a minimum under a few hash orders are compared
-    with the least of them, which finds most groups in linear time. Then each unit's rarest shingles are
-    joined in size-banded tiles, only between groups still apart, with hashed bitmaps as an upper bound;
-    the rest is verified by intersecting sorted shingle arrays. No link between groups is missed, and the
+    Method: equal texts are one unit. Two similar texts share one of their rarest shingles. Each text is
+    first compared with one or two texts per shared shingle, its leaders, which finds most groups in linear
+    time. Then texts of groups still apart are joined in size-banded tiles. Both times the bit counts of hashed
+    bitmaps bound the overlap from above, and what passes is verified by intersecting sorted shingle arrays. No link between groups is missed, and the
     pairs within a known group are never listed. Texts and shingles are told apart by 64-bit hashes.
 
     Null and blank texts have no shingles and form groups of their own; repeated rows share a group;
@@ -139,24 +150,21 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = rows.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    facts = stored(texts.mapInPandas(_facts(width), "key long, n int, minima array<long>, signature array<long>")
-                   .dropDuplicates(["key"]), "facts")
-
-    minima = facts.select("key", F.posexplode("minima").alias("k", "value"))
-    least = minima.groupBy("k", "value").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a < z")
-    stars = minima.join(least, ["k", "value"]).where("key > a").select("a", F.col("key").alias("b")).distinct()
-    links = stored(_verified(stored(stars, "pairs"), texts, width, percent), "links")
-    groups = components(links)
-
+    facts = stored(texts.mapInPandas(_facts(width), "key long, n int, signature array<long>").dropDuplicates(["key"]), "facts")
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
     prefixes = stored(texts.mapInPandas(_prefixes(counts, width, percent),
                                         "shingle long, key long, n int, place int"), "prefixes")
-    shared = _apart(prefixes, "key").distinct()
-    shared = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "group", F.coalesce("component", "key")).drop("component")
-    tiles = _apart(stored(shared, "shared"), "group").join(facts.select("key", "signature"), "key")
-    more = _verified(stored(_tile_pairs(tiles, percent), "pairs"), texts, width, percent)
-    groups = components(links.union(more))
+    shared = stored(_apart(prefixes, "key").distinct(), "shared")
+    signatures = facts.select("key", "signature")
+    links, groups = None, None
+    for pairs_of in (partial(_leader_pairs, mixed=False), partial(_leader_pairs, mixed=True), _tile_pairs):
+        grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
+            groups.withColumnRenamed("node", "key"), "key", "left")
+        apart = _apart(grouped.withColumn("group", F.coalesce("component", "key")).drop("component"), "group")
+        pairs = stored(pairs_of(apart.join(signatures, "key"), percent), "pairs")
+        found = stored(_verified(pairs, texts, width, percent), "links")
+        links = found if links is None else links.union(found)
+        groups = components(links)
 
     named = (rows.select("id", F.xxhash64("text").alias("key"), F.col("text").isNull().alias("blank"))
              .join(facts.select("key", "n"), "key", "left")

@@ -25,6 +25,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_in(column: Column, keys: DataFrame, size: int = 1 << 16) -> Column:
+    """Whether ``column`` may be among the 64-bit integers in the first column of ``keys``: never wrong when it says no.
+
+    A bitmap of ``size`` 64-bit words, whatever the number of keys, is made once and read like a constant.
+    It spares rows a shuffle before the exact join that must follow.
+    """
+    slot = F.pmod(F.col(keys.columns[0]), F.lit(64 * size))
+    words = keys.groupBy((slot / 64).cast("int").alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits"))
+    every = keys.sparkSession.range(size).select(F.col("id").cast("int").alias("at"))
+    row = every.join(words, "at", "left").agg(F.transform(F.array_sort(F.collect_list(
+        F.struct("at", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))), lambda s: s["bits"]).alias("map"))
+    own = F.pmod(column, F.lit(64 * size))
+    return F.getbit(F.get(row.scalar(), (own / 64).cast("int")), F.pmod(own, F.lit(64)).cast("int")) == 1
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key made from a row's content: repeated rows share it, and null ids still have one."""
     return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))])
