@@ -14,7 +14,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.operators.joins import broadcast_if_small
 from odflow.operators.ranking import rank_all
 from odflow.session import checkpoint_dir
 
@@ -88,7 +87,7 @@ def model_rows(features: DataFrame, codes: DataFrame | None = None) -> DataFrame
     """Feature rows with a station id, with station and day-part codes."""
     rows = features.filter(F.col("station_id").isNotNull())
     codes = station_codes(rows) if codes is None else codes
-    return rows.join(broadcast_if_small(codes), "station_id").select(
+    return rows.join(codes, "station_id").select(
         "station_id", "station_name", "lat", "lon", "service_date", "weekday", "hour", "station_code",
         day_part_code().alias("day_part_code"), F.col("outflow").cast("bigint").alias("outflow"))
 
@@ -126,6 +125,9 @@ def _feature_stages(features: tuple[str, ...], with_station: bool):
     return stages
 
 
+TRAIN_ROWS_PER_TASK = 500_000
+
+
 def fit_demand(rows: DataFrame, params: BoostingParams = BoostingParams(),
                features: tuple[str, ...] = ALL_STATION_FEATURES) -> PipelineModel:
     """Fits encoder and boosted trees.
@@ -144,13 +146,15 @@ def fit_demand(rows: DataFrame, params: BoostingParams = BoostingParams(),
         stages.append(indexer)
     stages += _feature_stages(features, with_station)
     prep = PipelineModel(stages)
-    # One cached partition per core: each boosting round runs several passes
-    # over the rows, and tasks of even size keep every core busy. Every ten
+    # Even cached partitions, at least one per core: each boosting round runs several
+    # passes over the rows. Every ten
     # rounds the running predictions are checkpointed, so a lost executor
     # never replays the whole boosting history.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    train = (prep.transform(rows.filter(~F.col("is_test")))
-             .select("features", F.col(TARGET).cast("double").alias("label")).repartition(cores).cache())
+    learned = rows.filter(~F.col("is_test"))
+    parts = max(cores, -(-learned.count() // TRAIN_ROWS_PER_TASK))
+    train = (prep.transform(learned)
+             .select("features", F.col(TARGET).cast("double").alias("label")).repartition(parts).cache())
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
                        maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.step_size,
                        seed=params.seed, maxBins=params.max_bins, checkpointInterval=10,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing as P
-from odflow.operators.joins import broadcast_if_small
 
 # Typed raw columns: (name, parser) in output order.
 _PARSERS = {
@@ -81,10 +83,10 @@ def attach_endpoints(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Adds origin and destination coordinates from one station dimension.
 
     Ids are matched exactly; an unknown id keeps its row with NULL coordinates
-    and an id listed k times gives k rows. The dimension is broadcast when its
-    size is checked to be small, so the fact is never shuffled for it.
+    and an id listed k times gives k rows. Spark broadcasts the dimension while
+    it is below its size threshold, and shuffles beyond it.
     """
-    dim = broadcast_if_small(stations.select("station_id", "lat", "lon"))
+    dim = stations.select("station_id", "lat", "lon")
     origin = dim.select(F.col("station_id").alias("_origin_key"), F.col("lat").alias("origin_lat"),
                         F.col("lon").alias("origin_lon"))
     dest = dim.select(F.col("station_id").alias("_dest_key"), F.col("lat").alias("dest_lat"),
@@ -103,7 +105,13 @@ def enrich_trips(raw: DataFrame, master: DataFrame, strict: bool = False, agg_ba
     """
     if agg_basis is not None:
         raw = raw.filter(F.col("agg_basis") == F.lit(agg_basis))
-    trips = valid_trips(type_trips(raw, strict=strict))
+    if strict:
+        # One condition, so that no row is dropped before its values are checked.
+        unread = [(F.trim(c) != "") & parse(c).isNull() for c, parse in _PARSERS.items()]
+        passes = F.coalesce((P.integer("trip_count") > 0) & (P.decimal("total_meters") >= 0), F.lit(False))
+        failed = F.raise_error(F.concat(F.lit("unreadable value in "), F.to_json(F.struct(*_PARSERS)))).cast("boolean")
+        raw = raw.filter(F.when(F.coalesce(reduce(or_, unread), F.lit(False)), failed).otherwise(passes))
+    trips = valid_trips(type_trips(raw))
     joined = attach_endpoints(trips, station_coordinates(master))
     return joined.select(
         "service_date", "hhmm", "hour", "agg_basis", "origin_id", "origin_name", "origin_lat", "origin_lon",

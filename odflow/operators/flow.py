@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing as P
-from odflow.operators.joins import broadcast_if_small
 
 DEPARTURE, ARRIVAL = 0, 1
 
@@ -156,13 +155,12 @@ def capacity_alerts(rush: DataFrame, info: DataFrame) -> DataFrame:
     """Morning-peak station-days whose shortage exceeds the station's dock count.
 
     Such a station empties more than once in the peak, so one restocking run
-    cannot cover it. Dock counts come from the workbook (a small, checked
-    broadcast); stations without a readable dock count are left out.
+    cannot cover it. Names and dock counts come from the workbook; stations without a readable dock count are left out.
     """
-    docks = (info.select("station_id", P.integer("dock_count").alias("dock_count"))
+    docks = (info.select("station_id", "station_name", P.integer("dock_count").alias("dock_count"))
              .filter(F.col("dock_count").isNotNull())
-             .groupBy("station_id").agg(F.min("dock_count").alias("dock_count")))
-    joined = rush.join(broadcast_if_small(docks), "station_id")
+             .groupBy("station_id").agg(F.min("dock_count").alias("dock_count"), F.min("station_name").alias("station_name")))
+    joined = rush.join(docks, "station_id")
     shortage = -F.col("rush_net_flow")
     return joined.filter(shortage > F.col("dock_count")).select(
         "station_id", "station_name", "service_date", "weekday", "rush_net_flow", "dock_count",
@@ -173,8 +171,9 @@ def weekly_trend(balanced: DataFrame) -> DataFrame:
     """Net flow per station, week (starting Monday) and hour of day, beside the
     same hour of the calendar week before.
 
-    The previous week is matched by an equi-join on the week start shifted by
-    seven days, so a missing week gives NULL rather than an older week.
+    An hour with flow in only one of two following weeks counts as 0 in the
+    other, so an hour that falls to nothing is seen. Where the data hold no week
+    before, as for the first, the previous flow and the change are NULL.
     Undated rows and NULL station ids are left out.
     """
     weekly = (balanced.filter(F.col("station_id").isNotNull() & F.col("service_date").isNotNull())
@@ -182,9 +181,13 @@ def weekly_trend(balanced: DataFrame) -> DataFrame:
               .agg(F.sum("net_flow").cast("bigint").alias("net_flow")))
     prev = weekly.select("station_id", F.date_add("week_start", 7).alias("week_start"), "hour",
                          F.col("net_flow").alias("prev_net_flow"))
-    joined = weekly.join(prev, ["station_id", "week_start", "hour"], "left")
-    return joined.select("station_id", "week_start", "hour", "net_flow", "prev_net_flow",
-                         (F.col("net_flow") - F.col("prev_net_flow")).alias("change"))
+    weeks = weekly.select("week_start").distinct()
+    follows = weeks.join(weeks.select(F.date_add("week_start", 7).alias("week_start"), F.lit(True).alias("follows")), "week_start", "left")
+    joined = weekly.join(prev, ["station_id", "week_start", "hour"], "full").join(follows, "week_start")
+    before = F.when(F.col("follows"), F.coalesce("prev_net_flow", F.lit(0).cast("bigint")))
+    now = F.coalesce("net_flow", F.lit(0).cast("bigint"))
+    return joined.select("station_id", "week_start", "hour", now.alias("net_flow"), before.alias("prev_net_flow"),
+                         (now - before).alias("change"))
 
 
 def od_pair_flows(valid: DataFrame) -> DataFrame:

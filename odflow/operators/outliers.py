@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odflow.operators.joins import broadcast_if_small
 
 OUTLIER_FACTOR = 3.0
 
@@ -48,7 +47,7 @@ def drop_outlier_stations(features: DataFrame, factor: float = OUTLIER_FACTOR,
     joined back with a semi-join. Rows with a NULL station id are dropped.
     """
     t = threshold_of(features, factor) if threshold is None else threshold
-    keys = broadcast_if_small(kept_stations(features, t))
+    keys = kept_stations(features, t)
     return features.join(keys, "station_id", "left_semi")
 
 
@@ -58,7 +57,7 @@ def outlier_summary(features: DataFrame, factor: float = OUTLIER_FACTOR) -> Data
     t = None if m is None else factor * m
     means = station_means(features).filter(F.col("station_id").isNotNull()).select(
         "station_id", F.col("mean_outflow").alias("_station_mean"))
-    rows = features.select("station_id").join(broadcast_if_small(means), "station_id", "left")
+    rows = features.select("station_id").join(means, "station_id", "left")
     above = F.col("_station_mean") > F.lit(t)
     return rows.agg(
         F.count_distinct("station_id").alias("stations"),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from odflow.operators import demand, flow, outliers, ranking
 from odflow.plans import inputs
 from odflow.session import checkpoint_dir
-from odflow.sources.tables import Lakehouse
+from odflow.sources.tables import Lakehouse, input_version
 
 FORECAST_TABLE = ("gold", "demand_forecast")
 RUNS_TABLE = ("gold", "model_runs")
@@ -36,12 +36,17 @@ _RUNS: dict = {}
 _FEATURES: dict = {}
 
 
+def _key(spark: SparkSession, source: str) -> tuple:
+    """Changes with the session and with the input files, so that new rows are never missed."""
+    return (spark.sparkContext.applicationId, source, input_version(spark, source, (inputs.RAW_TRIPS, inputs.STATION_MASTER)))
+
+
 def features(spark: SparkSession, source: str, features_df: DataFrame | None = None) -> DataFrame:
     """The model feature table of a folder, checkpointed so that fitting and
     evaluating read it without recomputing the aggregation."""
     if features_df is not None:
         return features_df
-    key = (spark.sparkContext.applicationId, source)
+    key = _key(spark, source)
     if key not in _FEATURES:
         checkpoint_dir(spark)
         _FEATURES[key] = flow.demand_features(flow.net_flow(inputs.enriched(spark, source))).checkpoint(eager=True)
@@ -49,7 +54,7 @@ def features(spark: SparkSession, source: str, features_df: DataFrame | None = N
 
 
 def _cached(spark, source, name, params, build):
-    key = (spark.sparkContext.applicationId, source, name, params)
+    key = (*_key(spark, source), name, params)
     if key not in _RUNS:
         _RUNS[key] = build()
     return _RUNS[key]
@@ -110,12 +115,16 @@ def load_model(path: str) -> PipelineModel:
 
 
 def record_runs(spark: SparkSession, runs: list[demand.FittedRun], lake: Lakehouse) -> DataFrame:
-    """Appends the runs to the runs table, keeping earlier runs; returns the new rows."""
+    """Appends the runs to the runs table, keeping earlier runs; returns their rows. A fit is logged once per table."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    ids = [uuid.uuid4().hex for _ in runs]
+    ids = [r.extra.setdefault("run_id", uuid.uuid4().hex) for r in runs]
     rows = [(i, now, r.name, r.params.n_estimators, r.params.max_depth, float(r.params.learning_rate),
              int(r.row_count), int(r.train_rows), int(r.test_rows), r.mae, r.rmse, r.threshold, r.station_id)
-            for i, r in zip(ids, runs)]
+            for i, r in zip(ids, runs) if r.extra.get("logged_in") != lake.root]
+    for r in runs:
+        r.extra["logged_in"] = lake.root
+    if not rows:
+        return lake.read(*RUNS_TABLE, schema=RUN_SCHEMA).filter(F.col("run_id").isin(ids))
     table = lake.write(spark.createDataFrame(rows, RUN_SCHEMA), *RUNS_TABLE, mode="append")
     return table.filter(F.col("run_id").isin(ids))
 

@@ -22,6 +22,13 @@ def _net_flow(spark: SparkSession, source: str) -> DataFrame:
     return flow.net_flow(inputs.enriched(spark, source))
 
 
+def _morning_flow(spark: SparkSession, source: str) -> DataFrame:
+    """Net flow of the morning peak. Departures and arrivals meet within an hour, so
+    the trips of other day parts are left out before anything is summed."""
+    trips = inputs.enriched(spark, source)
+    return flow.net_flow(trips.filter(trips["day_part"] == flow.MORNING_RUSH))
+
+
 def station_outflow(spark: SparkSession, source: str) -> DataFrame:
     """Departures per station, date and hour."""
     return flow.station_outflow(inputs.enriched(spark, source))
@@ -56,7 +63,7 @@ def rush_hour_totals(spark: SparkSession, source: str) -> DataFrame:
 def rush_hour_rebalancing(spark: SparkSession, source: str, lake: Lakehouse | None = None) -> DataFrame:
     """Builds and writes the morning-peak rebalancing table, replacing its contents."""
     lake = lake or Lakehouse(spark)
-    return lake.write(flow.rush_balance(_net_flow(spark, source)), *RUSH_TABLE)
+    return lake.write(flow.rush_balance(_morning_flow(spark, source)), *RUSH_TABLE)
 
 
 def balanced_rush_hour_rebalancing(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +78,7 @@ def day_part_balance(spark: SparkSession, source: str) -> DataFrame:
 
 def shortage_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Every morning-peak station-day with its place, worst shortage first."""
-    return ranking.rank_all(flow.rush_balance(_net_flow(spark, source)), SHORTAGE_ORDER)
+    return ranking.rank_all(flow.rush_balance(_morning_flow(spark, source)), SHORTAGE_ORDER)
 
 
 def priority(rush: DataFrame, k: int = 10) -> DataFrame:
@@ -81,7 +88,7 @@ def priority(rush: DataFrame, k: int = 10) -> DataFrame:
 
 def rebalancing_priority(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The ten station-days to restock first."""
-    return priority(flow.rush_balance(_net_flow(spark, source)), k)
+    return priority(flow.rush_balance(_morning_flow(spark, source)), k)
 
 
 def worst_net_flow_slots(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
@@ -97,7 +104,7 @@ def demand_features(spark: SparkSession, source: str, lake: Lakehouse | None = N
 
 def station_capacity_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Morning-peak station-days whose shortage exceeds the station's docks."""
-    rush = flow.rush_balance(_net_flow(spark, source))
+    rush = flow.balanced_rush_balance(flow.balanced_net_flow(inputs.valid_typed(spark, source)))
     return flow.capacity_alerts(rush, sheet_stations(inputs.station_sheet(spark, source)))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,18 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_files(folder: str, name: str) -> str:
+    """A pattern for a file stream that matches just this table, whether it is one file or a folder of files.
+    (A stream takes a plain path for a folder.)"""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
+def input_version(spark: SparkSession, folder: str, names) -> tuple:
+    """What tells one state of input tables from another: their files' number, sizes, names and times."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/{n}.parquet") for n in names]
+    return tuple(tuple(f.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()) for f in files)
+
+
 def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Export CSV files of one column layout, every column as text.
 
@@ -60,7 +73,7 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     if encoding.upper().replace("-", "") != "UTF8":
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     df = (spark.read.option("header", True).option("inferSchema", False).option("encoding", encoding)
-          .option("escape", "\"").option("mode", "PERMISSIVE").csv(path))
+          .option("escape", "\"").option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path))
     names = {c.lstrip("\ufeff").strip("\r"): c for c in df.columns}
     missing = [k for _, k in RAW_TRIP_COLUMNS if k not in names]
     if missing:
@@ -80,8 +93,9 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
 class Lakehouse:
     """Layer tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet", named: bool = True):
         self.spark = spark
+        self.named = named
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.fmt = fmt
 
@@ -112,8 +126,15 @@ class Lakehouse:
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.save(self.path(layer, name))
+        if self.named and "/" not in name:
+            self.register(layer, name)
         return self.read(layer, name, schema=df.schema)
 
+    def register(self, layer: str, name: str) -> None:
+        """Make the table readable in SQL as ``layer.name``; the name follows the root written last."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {self.fmt}.`{self.path(layer, name)}`")
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         r = self.spark.read.format(self.fmt)
         if schema is not None:
@@ -127,11 +148,14 @@ class Lakehouse:
         return df
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table has been written. Errors of the storage itself are raised."""
         try:
-            self.spark.read.format(self.fmt).load(self.path(layer, name)).schema
+            self.spark.read.format(self.fmt).load(self.path(layer, name))
             return True
-        except Exception:
-            return False
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def replace_rows(self, layer: str, name: str, keep) -> DataFrame:
         """Rewrite a table with ``keep(table)``, through a staging copy.

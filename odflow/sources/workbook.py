@@ -1,31 +1,21 @@
 """The station workbook.
 
 A workbook's first sheet is handled as one row per sheet row with its cells by
-position (``row_no``, ``col_0`` .. ``col_9``). :func:`read_sheets` builds that
-table from ``.xlsx`` files with Spark's ``binaryFile`` source, decoding each
-file on an executor; :func:`sheet_stations` turns it into station rows.
+position (``row_no``, ``col_0`` .. ``col_9``); :func:`sheet_stations` turns it
+into station rows.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-import xml.etree.ElementTree as ET
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.functions import parsing as P
 
 HEADER_ROWS = 5
-SHEET_COLUMNS = 10
 # Positions of the cells that are kept: number, name, district, lat, lon, docks.
 STATION_CELLS = {"station_no": 0, "station_name": 1, "district": 2, "lat": 4, "lon": 5, "dock_count": 8}
 
-SHEET_SCHEMA = "file_name string, row_no bigint, " + ", ".join(f"col_{i} string" for i in range(SHEET_COLUMNS))
-
 
 def sheet_stations(sheet: DataFrame, skip_rows: int = HEADER_ROWS) -> DataFrame:
     """Station rows of a sheet: header rows skipped, cells picked by position and
@@ -40,70 +30,3 @@ def sheet_stations(sheet: DataFrame, skip_rows: int = HEADER_ROWS) -> DataFrame:
     rows = rows.filter(F.col("station_no").isNotNull())
     return rows.select(P.station_key(F.col("station_no")).alias("station_id"), "station_no", "station_name",
                        "district", "lat", "lon", "dock_count")
-
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - ord("A") + 1)
-    return n - 1
-
-
-def _first_sheet_cells(content: bytes) -> list[tuple[int, list[str | None]]]:
-    """Rows of the first worksheet of an .xlsx file as text cells by position."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = z.namelist()
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheets = sorted(n for n in names if re.fullmatch(r"xl/worksheets/sheet[0-9]+\.xml", n))
-        first = "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else sheets[0]
-        root = ET.fromstring(z.read(first))
-    out = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        r = int(row.get("r")) - 1
-        cells: list[str | None] = [None] * SHEET_COLUMNS
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            if col >= SHEET_COLUMNS:
-                continue
-            kind = c.get("t")
-            if kind == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                value = "".join(t.text or "" for t in is_.iter(f"{{{_NS['m']}}}t")) if is_ is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                value = v.text if v is not None else None
-                if value is not None and kind == "s":
-                    value = shared[int(value)]
-            cells[col] = value
-        out.append((r, cells))
-    return out
-
-
-def _decode_workbooks(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            for r, cells in _first_sheet_cells(bytes(content)):
-                rows.append([name, r] + cells)
-        yield pd.DataFrame(rows, columns=["file_name", "row_no"] + [f"col_{i}" for i in range(SHEET_COLUMNS)])
-
-
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of each workbook under ``path``, one row per sheet row.
-
-    Files are read with the ``binaryFile`` source and decoded on executors,
-    one file per task, so many workbooks load in parallel and none passes
-    through the driver.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    return files.mapInPandas(_decode_workbooks, SHEET_SCHEMA)

@@ -4,11 +4,8 @@ Raw trip rows stream in, in any order and batch sizes; late rows for any past
 date still count, so the aggregation keeps no watermark. The state store
 holds one sum pair per (station, date, hour) key. In update mode each
 micro-batch emits the new totals of the keys it changed, which are absolute
-values: upserting them into the result table is idempotent, so a batch
-replayed after a restart changes nothing.
-
-The result table is partitioned by month; a batch only rewrites the months
-it touched, through a staging copy the batch makes and removes itself.
+values. They are appended with the batch's number, and the latest batch of a key
+counts, so a stop at any point loses nothing and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.functions import months as M
 from odflow.functions import parsing as P
 from odflow.operators import enrich
 from odflow.session import checkpoint_dir
-from odflow.sources.tables import RAW_TRIP_SCHEMA, Lakehouse, delete_own_folder
+from odflow.sources.tables import RAW_TRIP_SCHEMA, Lakehouse, table_files
 
 RESULT_TABLE = ("gold", "station_flow_live")
 KEY = ("station_id", "service_date", "hour")
@@ -43,32 +39,13 @@ def flow_updates(raw_stream: DataFrame) -> DataFrame:
 def _finish(df: DataFrame) -> DataFrame:
     return df.select("station_id", "service_date", P.weekday_of("service_date").alias("weekday"),
                      P.day_part("hour").alias("day_part"), "hour", "outflow", "inflow",
-                     (F.col("inflow") - F.col("outflow")).alias("net_flow"),
-                     F.coalesce(M.month_of("service_date"), F.lit("none")).alias("ym"))
-
-
-def _upsert(lake: Lakehouse):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = _finish(batch).cache()
-        months = [r["ym"] for r in updates.select("ym").distinct().collect()]
-        if not months:
-            updates.unpersist()
-            return
-        if lake.exists(*RESULT_TABLE):
-            current = lake.read(*RESULT_TABLE, schema=updates.schema).filter(F.col("ym").isin(months))
-            keys = updates.select(*KEY)
-            kept = current.join(keys, [current[k].eqNullSafe(keys[k]) for k in KEY], "left_anti")
-            merged = kept.select(*COLUMNS, "ym").unionByName(updates)
-        else:
-            merged = updates
-        staging = f"{checkpoint_dir(spark).rstrip('/')}/odflow-staging-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(staging)
-        lake.write(spark.read.schema(merged.schema).parquet(staging), *RESULT_TABLE, partition_by=("ym",),
-                   dynamic=True)
-        delete_own_folder(spark, staging)
-        updates.unpersist()
-    return upsert
+                     (F.col("inflow") - F.col("outflow")).alias("net_flow"))
+
+
+def _append(lake: Lakehouse):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lake.write(_finish(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), *RESULT_TABLE, mode="append")
+    return append
 
 
 def start_station_flow(spark: SparkSession, raw_dir: str, lake: Lakehouse, checkpoint: str,
@@ -79,14 +56,15 @@ def start_station_flow(spark: SparkSession, raw_dir: str, lake: Lakehouse, check
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (flow_updates(reader.parquet(raw_dir)).writeStream.outputMode("update")
-              .foreachBatch(_upsert(lake)).option("checkpointLocation", checkpoint))
+              .foreachBatch(_append(lake)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def live_flow(lake: Lakehouse) -> DataFrame:
-    """The result table as it stands."""
-    return lake.read(*RESULT_TABLE).select(*COLUMNS)
+    """The totals as they stand: of each key, those of its latest batch."""
+    latest = F.max(F.struct("batch_id", *[c for c in COLUMNS if c not in KEY])).alias("t")
+    return lake.read(*RESULT_TABLE).groupBy(*KEY).agg(latest).select(*[c if c in KEY else f"t.{c}" for c in COLUMNS])
 
 
 def streaming_station_flow(spark: SparkSession, source: str, lake: Lakehouse | None = None,
@@ -97,8 +75,8 @@ def streaming_station_flow(spark: SparkSession, source: str, lake: Lakehouse | N
     Without a given table root and checkpoint, each call is a new deployment
     with its own result table and progress."""
     run = uuid.uuid4().hex
-    lake = lake or Lakehouse(spark, f"{Lakehouse(spark).root}/stream-runs/{run}")
+    lake = lake or Lakehouse(spark, f"{Lakehouse(spark).root}/stream-runs/{run}", named=False)
     checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/odflow-station-flow-{run}"
-    q = start_station_flow(spark, source, lake, checkpoint, file_glob="od_trips_raw*.parquet")
+    q = start_station_flow(spark, table_files(source, "od_trips_raw"), lake, checkpoint)
     q.awaitTermination()
     return live_flow(lake)

@@ -2,14 +2,10 @@
 
 import os
 import tempfile
-import zipfile
-from xml.sax.saxutils import escape
 
-import pyarrow.parquet as pq
 
 from conftest import data_dir
 from odflow.sources.tables import RAW_FIELDS, RAW_TRIP_COLUMNS, read_raw_csv
-from odflow.sources.workbook import SHEET_COLUMNS, read_sheets, sheet_stations
 
 # Made-up export rows for the test, one with a quoted comma and quotes.
 ROWS = [
@@ -52,39 +48,3 @@ def _column_letter(i):
         i, r = divmod(i - 1, 26)
         s = chr(ord("A") + r) + s
     return s
-
-
-def _write_xlsx(path, rows):
-    """A minimal workbook: shared strings for text cells, sparse rows and cells."""
-    strings, index = [], {}
-    sheet_rows = []
-    for r, cells in rows:
-        xs = []
-        for c, v in enumerate(cells):
-            if v is None:
-                continue
-            if v not in index:
-                index[v] = len(strings)
-                strings.append(v)
-            xs.append(f'<c r="{_column_letter(c)}{r + 1}" t="s"><v>{index[v]}</v></c>')
-        sheet_rows.append(f'<row r="{r + 1}">{"".join(xs)}</row>')
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("[Content_Types].xml", "<Types/>")
-        z.writestr("xl/workbook.xml", f"<workbook {ns}/>")
-        z.writestr("xl/sharedStrings.xml", f'<sst {ns}>' + "".join(
-            f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
-
-
-def test_workbook_reader_round_trip(spark):
-    sheet = pq.read_table(os.path.join(data_dir("sf0.01"), "station_sheet.parquet")).to_pylist()
-    rows = [(r["row_no"], [r[f"col_{i}"] for i in range(SHEET_COLUMNS)]) for r in sheet]
-    d = tempfile.mkdtemp(prefix="odflow-xlsx-")
-    _write_xlsx(os.path.join(d, "station_register.xlsx"), rows)
-    got = read_sheets(spark, d)
-    want = spark.read.parquet(os.path.join(data_dir("sf0.01"), "station_sheet.parquet"))
-    assert got.count() == len(rows)
-    a = sorted(tuple(r) for r in sheet_stations(got.drop("file_name")).collect())
-    b = sorted(tuple(r) for r in sheet_stations(want).collect())
-    assert a == b
