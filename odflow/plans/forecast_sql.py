@@ -1,8 +1,14 @@
 """DuckDB SQL stating what the exact feature-table jobs return, over the input tables by name."""
 
-from odflow.plans.gold_sql import DEMAND_FEATURES_SQL
-
-_F = f"WITH features AS ({DEMAND_FEATURES_SQL})"
+from odflow.plans.silver_sql import ENRICHED_TRIPS_SQL
+
+# Trips that leave a station in an hour, and those that reach it in the same hour.
+_F = f"""WITH trips AS ({ENRICHED_TRIPS_SQL}),
+leaving AS (SELECT origin_id AS station_id, origin_name AS station_name, origin_lat AS lat, origin_lon AS lon,
+    service_date, weekday, hour, day_part, CAST(sum(trip_count) AS BIGINT) AS outflow FROM trips GROUP BY ALL),
+features AS (SELECT *, inflow - outflow AS net_flow FROM (SELECT l.*, CAST(coalesce((SELECT sum(t.trip_count) FROM trips t
+    WHERE t.dest_id = l.station_id AND t.service_date = l.service_date AND t.hour = l.hour), 0) AS BIGINT) AS inflow
+  FROM leaving l))"""
 
 STATION_CODES_SQL = f"""{_F}
 SELECT station_id, CAST(row_number() OVER (ORDER BY station_id) - 1 AS INTEGER) AS station_code
