@@ -19,22 +19,6 @@ COUNT_BUCKETS = 1 << 16   # size of the table of shingle counts, whatever the co
 SIGNATURE_WORDS = 16      # 64-bit words of a document's bitmap signature
 
 
-def _facts(width: int):
-    """Per text: its number of shingles and a bitmap of the parities of their hash buckets."""
-    bits = 64 * SIGNATURE_WORDS
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for key, text in zip(batch["key"], batch["text"]):
-                s = shingle_set(text, width)
-                if len(s):
-                    odd = np.bincount(((s >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-                    out.append((key, len(s), np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "n", "signature"])
-    return run
-
-
 def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     """How often shingles occur, by hash bucket: a table of fixed size over the whole corpus."""
     def run(batches):
@@ -52,19 +36,23 @@ def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-def _prefixes(counts, width: int, percent: int):
-    """The rarest shingles of each text: so many that two similar texts share at least one of them."""
+def _sketches(counts, width: int, percent: int):
+    """Per text: its number of shingles, a bitmap of the parities of their hash buckets, and its rarest
+    shingles, so many that two similar texts share at least one of them."""
+    bits = 64 * SIGNATURE_WORDS
+
     def run(batches):
         for batch in batches:
-            parts = []
+            out = []
             for key, text in zip(batch["key"], batch["text"]):
                 s = shingle_set(text, width)
                 n = len(s)
-                length = n - -(-percent * n // 100) + 1 if n else 0
-                order = np.lexsort((s, counts.value[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))[:length]
-                parts.append((s[order].view(np.int64), np.full(length, key), np.full(length, n), np.arange(length)))
-            if parts:
-                yield pd.DataFrame(dict(zip(("shingle", "key", "n", "place"), map(np.concatenate, zip(*parts)))))
+                if n:
+                    odd = np.bincount(((s >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                    order = np.lexsort((s, counts.value[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))
+                    out.append((key, n, np.packbits(odd.astype(np.uint8)).view(np.int64),
+                                s[order[:n - -(-percent * n // 100) + 1]].view(np.int64)))
+            yield pd.DataFrame(out, columns=["key", "n", "signature", "rare"])
     return run
 
 
@@ -93,41 +81,50 @@ def _apart(rows: DataFrame, group: str) -> DataFrame:
     return rows.join(mixed.select("shingle"), "shingle", "left_semi")
 
 
-def _near(percent: int) -> Column:
-    """An upper bound for the similarity of rows x and y of one shingle is high enough.
+def _can_overlap(percent: int) -> Column:
+    """Sizes and places allow rows x and y of one shingle to be similar enough.
 
-    The overlap is at most what precedes and what follows the shared shingle in both, and half of what
-    is left of both sizes after taking off the bits in which the signatures differ.
+    The overlap is at most what precedes and what follows the shared shingle in both.
     """
-    differ = sum((F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])) for i in range(SIGNATURE_WORDS)), F.lit(0))
     most = F.least("x.place", "y.place") + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    both = F.col("x.n") + F.col("y.n")
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & ((100 + percent) * most >= percent * both) & ((100 + percent) * (both - differ) >= 2 * percent * both))
+            & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))))
+
+
+def _bits_agree(percent: int) -> Column:
+    """The bitmaps of x and y allow them to be similar enough: each bit in which they differ is a shingle
+    that only one of them has."""
+    differ = sum((F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i])) for i in range(SIGNATURE_WORDS)), F.lit(0))
+    both = F.col("x.n") + F.col("y.n")
+    return (100 + percent) * (both - differ) >= 2 * percent * both
 
 
 def _ends() -> list[Column]:
     return [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
 
 
-def _leader_pairs(rows: DataFrame, percent: int, mixed: bool) -> DataFrame:
+def _leader_pairs(rows: DataFrame, facts: DataFrame, percent: int, mixed: bool) -> DataFrame:
     """Each text with its shingle's leader, if that is in another group and can be similar. The leader is
     the least text, which is the same for many shingles, or, if ``mixed``, one drawn anew for each shingle."""
-    row = F.struct((F.xxhash64("shingle", "key") if mixed else F.lit(0)).alias("draw"), "key", "n", "place", "signature", "group")
+    row = F.struct((F.xxhash64("shingle", "key") if mixed else F.lit(0)).alias("draw"), "key", "n", "place", "group")
     leaders = rows.groupBy("shingle").agg(F.min(row).alias("y"))
-    return rows.select("shingle", row.alias("x")).join(leaders, "shingle").where("x.group != y.group").where(_near(percent)).select(*_ends()).distinct()
+    pairs = rows.select("shingle", row.alias("x")).join(leaders, "shingle").where("x.group != y.group").where(
+        _can_overlap(percent)).select(*_ends()).distinct()
+    fact = F.struct("n", "signature")
+    return pairs.join(facts.select(F.col("key").alias("a"), fact.alias("x")), "a").join(
+        facts.select(F.col("key").alias("b"), fact.alias("y")), "b").where(_bits_agree(percent)).select("a", "b")
 
 
-def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
+def _tile_pairs(rows: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups in tiles of one shingle and two neighbouring size bands. Similar sets
     differ in size by less than a band."""
     step = max(math.log(100 / percent), 1e-3) * (1 + 1e-9)
     row = F.struct("key", "n", "place", "signature", "group")
-    rows = rows.withColumn("band", F.floor(F.log("n") / step))
+    rows = rows.join(facts.select("key", "signature"), "key").withColumn("band", F.floor(F.log("n") / step))
     x = rows.select("shingle", "band", row.alias("x"))
     y = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), row.alias("y"))
     once = F.struct("x.n", "x.key") < F.struct("y.n", "y.key")
-    return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & _near(percent)).select(*_ends()).distinct()
+    return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & _can_overlap(percent) & _bits_agree(percent)).select(*_ends()).distinct()
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -142,26 +139,26 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Method: equal texts are one unit. Two similar texts share one of their rarest shingles. Each text is
     first compared with one or two texts per shared shingle, its leaders, which finds most groups in linear
     time. Then texts of groups still apart are joined in size-banded tiles. Both times the bit counts of hashed
-    bitmaps bound the overlap from above, and what passes is verified by intersecting sorted shingle arrays. No link between groups is missed, and the
-    pairs within a known group are never listed. Texts and shingles are told apart by 64-bit hashes.
+    bitmaps bound the overlap from above, and what passes is verified by intersecting sorted shingle arrays.
+    No link between groups is missed, and the pairs within a known group are never listed. Texts and shingles
+    are told apart by 64-bit hashes.
 
     Null and blank texts have no shingles and form groups of their own; repeated rows share a group;
     a group without any id has a null ``component_id``. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = rows.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    facts = stored(texts.mapInPandas(_facts(width), "key long, n int, signature array<long>").dropDuplicates(["key"]), "facts")
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
-    prefixes = stored(texts.mapInPandas(_prefixes(counts, width, percent),
-                                        "shingle long, key long, n int, place int"), "prefixes")
-    shared = stored(_apart(prefixes, "key").distinct(), "shared")
-    signatures = facts.select("key", "signature")
+    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, rare array<long>")
+                      .dropDuplicates(["key"]), "sketches")
+    facts = sketches.select("key", "n", "signature")
+    shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
     links, groups = None, None
     for pairs_of in (partial(_leader_pairs, mixed=False), partial(_leader_pairs, mixed=True), _tile_pairs):
         grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
             groups.withColumnRenamed("node", "key"), "key", "left")
         apart = _apart(grouped.withColumn("group", F.coalesce("component", "key")).drop("component"), "group")
-        pairs = stored(pairs_of(apart.join(signatures, "key"), percent), "pairs")
+        pairs = stored(pairs_of(apart, facts, percent), "pairs")
         found = stored(_verified(pairs, texts, width, percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
