@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from odflow.operators import enrich, flow
 from odflow.plans import forecast, gold, ingest, inputs, months, silver
 from odflow.sources.tables import Lakehouse
 
+TABLES = (months.MONTH_TABLE, ingest.RAW_TABLE, ingest.MASTER_TABLE, ingest.INFO_TABLE, silver.ENRICHED_TABLE,
+          gold.NET_FLOW_TABLE, gold.RUSH_TABLE, gold.FEATURES_TABLE, forecast.FORECAST_TABLE)
+
 
 def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS_OF) -> DataFrame:
     """Runs every monthly step in order, each reading what the previous wrote,
@@ -44,3 +50,19 @@ def monthly_run(spark: SparkSession, source: str, as_of=months.AS_OF, lake: Lake
     """The monthly job over one input folder, in its own warehouse folder."""
     lake = lake or Lakehouse(spark, f"{Lakehouse(spark).root}/monthly")
     return run_month(spark, source, lake, as_of)
+
+
+def named_tables(spark: SparkSession, tables=TABLES) -> DataFrame:
+    """What SQL finds under each layer and table name: its row count and sorted column names."""
+    def described(layer: str, name: str) -> DataFrame:
+        table = spark.table(f"{layer}.{name}")
+        return table.agg(F.count("*").alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count",
+            F.array(*[F.lit(c) for c in sorted(table.columns)]).alias("column_names"))
+    return reduce(DataFrame.union, [described(*t) for t in tables])
+
+
+def layer_catalog(spark: SparkSession, source: str, as_of=months.AS_OF, lake: Lakehouse | None = None) -> DataFrame:
+    """Runs the monthly job and lists its tables as SQL finds them, by layer and name."""
+    monthly_run(spark, source, as_of, lake)
+    return named_tables(spark)
