@@ -79,6 +79,7 @@ def test_monthly_run_counts_and_rerun(spark, lake):
     first = dict(monthly.monthly_run(spark, src, lake=lake).collect())
     again = dict(monthly.monthly_run(spark, src, lake=lake).collect())
     assert first == again
+    assert {r.table_name: r.row_count for r in monthly.named_tables(spark).collect()} == again
     assert first["od_raw_month"] == months.previous_month_load(spark, src).count()
     assert first["ml_features"] == first["station_net_flow"] >= first["rush_hour_rebalancing"]
     assert first["demand_forecast"] == lake.read("gold", "ml_features").filter(
