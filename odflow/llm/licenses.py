@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm.stage import row_key, stored
 from odflow.sources.tables import read_input
 
 # Known licence sentences by identifier, as they stand in the public licence texts and usual notices.
@@ -18,7 +20,7 @@ SENTENCES = {
     "apache-terms": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-compliance": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "reserved": "All rights reserved.",
@@ -38,9 +40,26 @@ RULES = [
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one blank."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def normalised(sentence: str) -> str:
+    """The lower-case words of a known sentence, with one blank between any two."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
+
+def _marked(text: Column) -> Column:
+    """The lower-case words of a text, with a line feed between two where a sentence may begin or end, else a blank."""
+    cut = F.regexp_replace(F.lower(text), r"(?<=[.;:!?])\s+|[\r\n]+", "\n")
+    words = F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
+
+
+def _pattern(sentences: list[str]) -> str:
+    """Matches the line feed before a known sentence and the sentence, the longest first, however its lines are broken."""
+    longest_first = sorted(sentences, key=lambda s: (-len(s), s))
+    return "\n(?:" + "|".join(s.replace(" ", "[ \n]") for s in longest_first) + ")(?=\n)"
+
+
+def _constant(table: dict, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(table)), f"map<string, {kind}>")
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: dict[str, str] | None = None,
@@ -48,34 +67,27 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The licences named in each row: id, ``n_sentences`` (known licence sentences) and ``licences``,
     distinct and sorted.
 
-    A text is cut at line ends and after ``. ; : ! ?`` followed by white space. Sentences that are known,
-    after normalising, give the document's sequence of identifiers; a rule matches where its identifiers
-    stand next to each other in it. A match inside a longer one is dropped. Rows with null or empty texts
-    have none; repeated rows give equal rows. The tables of sentences and rules are constants, so they are
-    broadcast.
+    A known sentence counts where it begins and ends at a line end or after ``. ; : ! ?`` followed by white
+    space. Inside it, line breaks, comment marks and punctuation of any length make no difference. The known
+    sentences give the document's sequence of identifiers; a rule matches where its identifiers stand next to
+    each other in it. A match inside a longer one is dropped. Rows with null or empty texts have none; repeated
+    rows give equal rows. Each text is read on its own, so no row is moved.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list((sentences or SENTENCES).items()), "sentence_id string, sentence string").select(
-        "sentence_id", normalised(F.col("sentence")).alias("sentence"))
-    ordered = spark.createDataFrame([(name, ids, ids[0]) for name, ids in rules or RULES],
-                                    "licence string, ids array<string>, sentence_id string")
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
-    cut = rows.select("key", F.posexplode(F.split("text", r"(?<=[.;:!?])\s+|\n+")).alias("at", "sentence"))
-    longest = max(map(len, (sentences or SENTENCES).values()))
-    named = cut.where(F.length("sentence") <= 2 * longest).select("key", "at", normalised(F.col("sentence")).alias("sentence"))
-    named = stored(named.join(F.broadcast(known), "sentence").select("key", "at", "sentence_id").distinct(), "sentences")
-    sequence = named.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "sentence_id"))).alias("s")).select(
-        "key", F.transform("s", lambda x: x["sentence_id"]).alias("all"))
-    matches = sequence.select("key", "all", F.posexplode("all").alias("start", "sentence_id")).join(
-        F.broadcast(ordered), "sentence_id").where(F.slice("all", F.col("start") + 1, F.size("ids")) == F.col("ids"))
-    end = F.col("start") + F.size("ids")
-    before = Window.partitionBy("key").orderBy("start", F.size("ids").desc(), "licence").rowsBetween(Window.unboundedPreceding, -1)
-    whole = matches.select("key", "licence", "start", "ids", end.alias("end"), F.coalesce(F.max(end).over(before), F.lit(0)).alias("seen"))
-    licences = whole.where("end > seen").groupBy("key").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
-    counted = named.groupBy("key").agg(F.count("*").alias("n_sentences")).join(licences, "key", "left")
-    return rows.select(id_col, "key").join(counted, "key", "left").select(
-        id_col, F.coalesce("n_sentences", F.lit(0).cast("long")).alias("n_sentences"),
-        F.coalesce("licences", F.array().cast("array<string>")).alias("licences"))
+    known = {normalised(text): name for name, text in (sentences or SENTENCES).items()}
+    by_ids = {"\n".join(ids): {"n": len(ids), "licence": name} for name, ids in reversed(rules or RULES)}
+    most = max(rule["n"] for rule in by_ids.values())
+    names, licences = _constant(known, "string"), _constant(by_ids, "struct<n: int, licence: string>")
+
+    found = F.regexp_extract_all(_marked(F.col(text_col)), F.lit(_pattern(list(known))), F.lit(0))
+    ids = F.transform(found, lambda s: F.element_at(names, F.translate(F.substring(s, 2, 1 << 30), "\n", " ")))
+    rows = docs.select(F.col(id_col), F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
+    longest = F.transform("ids", lambda _, i: F.coalesce(*[
+        F.element_at(licences, F.array_join(F.slice("ids", i + 1, n), "\n")) for n in range(most, 0, -1)]))
+    matched = rows.select(id_col, "ids", longest.alias("matches"))
+    reach = lambda i, back: F.coalesce(F.get("matches", i - back)["n"], F.lit(0)) - back
+    whole = F.filter("matches", lambda m, i: m.isNotNull() & (m["n"] > F.greatest(F.lit(0), F.lit(0), *[reach(i, b) for b in range(1, most)])))
+    return matched.select(id_col, F.size("ids").cast("long").alias("n_sentences"),
+                          F.array_sort(F.array_distinct(F.transform(whole, lambda m: m["licence"]))).alias("licences"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -153,6 +154,21 @@ def test_licences_are_found_in_order(spark):
     assert found == {1: ["MIT"], 2: [], 3: ["CC-BY-NC-4.0"], 4: [], 5: []}
 
 
+def _licences(spark, *texts):
+    rows = licenses.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [list(r.licences) for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_licences_are_found_in_wrapped_texts(spark):
+    grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
+    mit = "MIT License\n\nCopyright (c) 2020 A. Name\n" + textwrap.fill(grant, 78) + "\n\n" + textwrap.fill(condition, 78)
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    comment = textwrap.fill(gpl, 60, initial_indent="# ", subsequent_indent="# ")
+    assert _licences(spark, mit, mit.replace("\n", "\r\n"), gpl, comment, "It was never released under the MIT License.") == [
+        ["MIT"], ["MIT"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], []]
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, job, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
