@@ -127,6 +127,27 @@ def _tile_pairs(rows: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & _can_overlap(percent) & _bits_agree(percent)).select(*_ends()).distinct()
 
 
+def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> DataFrame:
+    """Every distinct text that has shingles: the hash ``key`` of the text, their number ``n`` and its ``group``."""
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
+    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, rare array<long>")
+                      .dropDuplicates(["key"]), "sketches")
+    facts = sketches.select("key", "n", "signature")
+    shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
+    links, groups = None, None
+    for pairs_of in (partial(_leader_pairs, mixed=False), partial(_leader_pairs, mixed=True), _tile_pairs):
+        grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
+            groups.withColumnRenamed("node", "key"), "key", "left")
+        apart = _apart(grouped.withColumn("group", F.coalesce("component", "key")).drop("component"), "group")
+        pairs = stored(pairs_of(apart, facts, percent), "pairs")
+        found = stored(_verified(pairs, texts, width, percent), "links")
+        links = found if links is None else links.union(found)
+        groups = components(links)
+    return facts.select("key", "n").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "key", "n", F.coalesce("component", "key").alias("group"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                      percent: int = 80) -> DataFrame:
     """The group of near-copies of each row: the id column, ``n_shingles`` and ``component_id``.
@@ -146,28 +167,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null and blank texts have no shingles and form groups of their own; repeated rows share a group;
     a group without any id has a null ``component_id``. Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = rows.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
-    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, rare array<long>")
-                      .dropDuplicates(["key"]), "sketches")
-    facts = sketches.select("key", "n", "signature")
-    shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
-    links, groups = None, None
-    for pairs_of in (partial(_leader_pairs, mixed=False), partial(_leader_pairs, mixed=True), _tile_pairs):
-        grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
-            groups.withColumnRenamed("node", "key"), "key", "left")
-        apart = _apart(grouped.withColumn("group", F.coalesce("component", "key")).drop("component"), "group")
-        pairs = stored(pairs_of(apart, facts, percent), "pairs")
-        found = stored(_verified(pairs, texts, width, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-
-    named = (rows.select("id", F.xxhash64("text").alias("key"), F.col("text").isNull().alias("blank"))
-             .join(facts.select("key", "n"), "key", "left")
-             .join(groups.withColumnRenamed("node", "key"), "key", "left")
-             .select("id", F.when(F.col("blank"), 0).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("n_shingles"),
-                     F.coalesce("component", "key").alias("group")))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).isNull().alias("blank"))
+    named = rows.join(_text_groups(docs, text_col, width, percent), "key", "left").select(
+        "id", F.when(F.col("blank"), 0).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("n_shingles"), "group")
     names = named.where("n_shingles > 0").groupBy("group").agg(F.min("id").alias("name"))
     return named.join(names, "group", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("id")).alias("component_id"))
@@ -175,16 +177,20 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                        percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near-copies: the one with the smallest id.
+    """``docs`` with one row of each group of near-copies: the one with the smallest id, then the smallest text hash.
 
-    Rows without an id stay only if no row with an id is in their group. Of repeated rows one stays.
+    Rows without an id stay only if no row with an id is in their group. Ids need not be unique: different
+    texts under one id, or without any, are different documents. Of rows with the same id and text one stays,
+    also of those without shingles, which are in no group.
     """
-    groups = near_copy_groups(docs, id_col, text_col, width, percent)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        row_key(id_col).alias("_name")).distinct()
-    named = docs.withColumn("_name", row_key(id_col))
-    place = F.row_number().over(Window.partitionBy("_name").orderBy("_name"))
-    return named.join(first, "_name", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
+    key = row_key(id_col, text_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).isNull().alias("blank"), key.alias("_row"))
+    grouped = rows.join(_text_groups(docs, text_col, width, percent), "key", "left")
+    own = F.when(F.col("blank") | F.col("group").isNull(), F.col("_row"))
+    first = stored(grouped.groupBy(own.alias("own"), F.when(own.isNull(), F.col("group")).alias("group")).agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "key", "_row")).alias("first")).select("first._row"), "first")
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return docs.withColumn("_row", key).join(first, "_row", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

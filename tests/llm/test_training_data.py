@@ -55,6 +55,15 @@ def test_near_copies_match_brute_force(docs, rows):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(i for i in sets if group[i] == i)
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    a, b, c, d = (_words(seed, 60) for seed in (201, 202, 203, 204))
+    near = b.rsplit(" ", 1)[0] + " changed"
+    data = [(None, a), (None, b), (None, a), (7, c), (7, d), (8, d), (9, near), (None, None), (None, ""), (5, ""), (5, None), (5, "")]
+    kept = near_copies.keep_one_per_group(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    want = [(None, a), (7, c), (7, d), (9, near), (None, None), (None, ""), (5, ""), (5, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_passages_match_brute_force(spark, docs, rows):
     items = spark.createDataFrame([(1, " ".join(rows[3][1].split()[5:22])), (2, "One"), (3, None), (4, ""), (1, rows[2][1]),
                                    (10, "two words")], "item_id long, text string")
