@@ -178,6 +178,24 @@ def test_licences_are_found_in_wrapped_texts(spark):
         ["MIT"], ["MIT"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], []]
 
 
+def test_common_licences_are_known(spark):
+    terms = "{} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n" \
+            "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    full = licenses.SENTENCES
+    bsd = "Copyright (c) 2020, A. Name\n\n" + "\n".join(
+        [full["bsd-grant"], "1. " + full["bsd-source"], "2) " + textwrap.fill(full["bsd-binary"], 70)])
+    wanted = {
+        terms.format("This program", "General", "2"): "GPL-2.0-or-later", terms.format("Example", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        terms.format("Example", "Affero General", "3"): "AGPL-3.0-or-later", bsd: "BSD-2-Clause",
+        bsd + "\n3. Neither the name of Example nor the names of its contributors " + full["bsd-names"].strip("."): "BSD-3-Clause",
+        full["isc-grant"]: "ISC", full["mpl-terms"]: "MPL-2.0", "CC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later", "Licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.': "Apache-2.0",
+    }
+    assert _licences(spark, *wanted) == [[name] for name in wanted.values()]
+
+
 @pytest.mark.parametrize("job,label,least", [(quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, job, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
