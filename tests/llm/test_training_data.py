@@ -178,6 +178,10 @@ def test_licences_are_found_in_wrapped_texts(spark):
         ["MIT"], ["MIT"], ["GPL-3.0-or-later"], ["GPL-3.0-or-later"], []]
 
 
+def test_notice_after_long_padding_is_found(spark):
+    assert _licences(spark, "-" * 50_000 + " Released under the MIT License.", "Released" + " " * 50_000 + "under the MIT License.") == [["MIT"]] * 2
+
+
 def test_common_licences_are_known(spark):
     terms = "{} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n" \
             "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
