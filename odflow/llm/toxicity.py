@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -60,26 +62,31 @@ class Chain:
 
 
 def _telling_terms(rows: DataFrame, categories: list[str]) -> list[str]:
-    """Per category, the terms whose share of documents differs most between its two classes."""
+    """Per category, the terms whose share of documents differs most between its two classes, among those it is known of."""
+    known = {c: f"{c} known" for c in categories}
+    columns = [*categories, *known.values()]
+
     def run(batches):
         for b in batches:
-            n = {c: Counter() for c in ("all", *categories)}
+            n = {c: Counter() for c in ("all", *categories, *known.values())}
             for i, text in enumerate(b["text"]):
                 found = terms(text)
                 n["all"].update(found)
                 for c in categories:
                     if b[c].iloc[i] == 1:
                         n[c].update(found)
+                    if pd.notna(b[c].iloc[i]):
+                        n[known[c]].update(found)
             yield pd.DataFrame({"term": list(n["all"]), "n": list(n["all"].values()),
-                                **{c: [n[c][t] for t in n["all"]] for c in categories}})
-    counts = rows.mapInPandas(run, ", ".join(["term string", "n long", *[f"`{c}` long" for c in categories]])) \
-        .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", *categories)]).where("n >= 3")
-    totals, kept = rows.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first(), set()
+                                **{c: [n[c][t] for t in n["all"]] for c in columns}})
+    counts = rows.mapInPandas(run, ", ".join(["term string", "n long", *[f"`{c}` long" for c in columns]])) \
+        .groupBy("term").agg(*[F.sum(f"`{c}`").alias(c) for c in ("n", *columns)]).where("n >= 3")
+    totals, kept = rows.agg(*[F.sum(c).alias(c) for c in categories], *[F.count(c).alias(known[c]) for c in categories]).first(), set()
     for c in categories:
-        inside, all_in = F.col(c), totals[c] or 0
-        gap = inside / max(all_in, 1) - (F.col("n") - inside) / max(totals["n"] - all_in, 1)
-        share = F.col("n") / max(totals["n"], 1)
-        kept |= {r["term"] for r in counts.orderBy((gap * gap / (share * (1.0001 - share))).desc(), "term").limit(TERMS).collect()}
+        inside, all_in, n, all_n = F.col(c), totals[c] or 0, F.col(f"`{known[c]}`"), totals[known[c]]
+        gap = inside / max(all_in, 1) - (n - inside) / max(all_n - all_in, 1)
+        share = n / max(all_n, 1)
+        kept |= {r["term"] for r in counts.where(n > 0).orderBy((gap * gap / (share * (1.0001 - share))).desc(), "term").limit(TERMS).collect()}
     return sorted(kept)
 
 
@@ -87,14 +94,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_col:
               max_rows: int = 20_000) -> Chain:
     """Fit a chain over 0/1 columns of ``labels``, in the given order.
 
-    Later models are trained with out-of-fold probabilities of the earlier categories, so they learn how
-    far to trust them. About ``max_rows`` labelled documents at most are drawn, by a hash of their ids.
-    Held-out labels and rows with a null label are not read. Without labels every score is 0.5.
+    Each model is trained on all documents with a label of its own category, whether the others are labelled or
+    null. Later models see out-of-fold probabilities of the earlier categories, so they learn how far to trust
+    them. About ``max_rows`` labelled documents per category at most are drawn, by a hash of their ids. Of
+    repeated labels the largest counts. Held-out labels are not read. A category without labels scores 0.5.
     """
-    known = labels.where(F.col(id_col).isNotNull() & ~held_out(id_col)).dropna(subset=categories)
-    share = min(1, max_rows / max(known.count(), 1))
-    drawn = F.broadcast(known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * share))
-                        .select(id_col, *categories).dropDuplicates([id_col]))
+    known = labels.where(F.col(id_col).isNotNull() & ~held_out(id_col)).groupBy(id_col).agg(*[F.max(c).alias(c) for c in categories])
+    n = known.agg(*[F.count(c).alias(c) for c in categories]).first()
+    place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
+    chosen = [F.col(c).isNotNull() & (place < int(1_000_000 * min(1, max_rows / max(n[c], 1)))) for c in categories]
+    drawn = F.broadcast(known.where(reduce(or_, chosen)))
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(drawn, id_col).select(
         "text", *categories, F.pmod(F.xxhash64(id_col, F.lit("fold")), F.lit(FOLDS)).alias("fold"))
     chain = Chain({t: i for i, t in enumerate(_telling_terms(rows, categories))}, [])
@@ -103,18 +112,20 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_col:
         for b in batches:
             yield pd.DataFrame({"x": [np.packbits(r > 0).tobytes() for r in chain.matrix(b["text"])], "fold": b["fold"],
                                 **{c: b[c] for c in categories}})
-    data = rows.mapInPandas(run, ", ".join(["x binary", "fold int", *[f"`{c}` int" for c in categories]])).toPandas()
+    data = rows.mapInPandas(run, ", ".join(["x binary", "fold int", *[f"`{c}` double" for c in categories]])).toPandas()
     width = len(chain.columns)
     x = np.unpackbits(np.frombuffer(b"".join(data["x"]), np.uint8).reshape(len(data), -1), axis=1)[:, :width].astype(np.float32) \
         if len(data) and width else np.zeros((len(data), width), np.float32)
     fold = data["fold"].to_numpy()
     for c in categories:
         y = data[c].to_numpy(np.float32)
-        chain.models.append(_fit(x, y) if len(y) else np.zeros(x.shape[1] + 1, np.float32))
+        own = ~np.isnan(y)
+        chain.models.append(_fit(x[own], y[own]) if own.any() else np.zeros(x.shape[1] + 1, np.float32))
         if c != categories[-1]:
             unseen = np.zeros(len(y), np.float32)
             for k in np.unique(fold):
-                unseen[fold == k] = _predict(x[fold == k], _fit(x[fold != k], y[fold != k])) if (fold != k).any() else 0.5
+                rest = own & (fold != k)
+                unseen[fold == k] = _predict(x[fold == k], _fit(x[rest], y[rest])) if rest.any() else 0.5
             x = np.hstack([x, unseen[:, None]])
     return chain
 

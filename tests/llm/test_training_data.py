@@ -207,6 +207,16 @@ def test_held_out_accuracy(spark, job, label, least):
     assert sum(r.predicted == r[label] for r in scored) / len(scored) >= least
 
 
+def test_categories_labelled_on_different_documents(spark):
+    # Made-up texts: "vile" marks the toxic ones, "junk" those of low quality.
+    texts = [(i, f"{_words(i, 20, 30)} {'vile' if i % 4 < 2 else 'kind'} {'junk' if i % 3 else 'neat'}") for i in range(400)]
+    marks = [(i, int(i % 3 > 0) if i < 200 else None, int(i % 4 < 2) if i >= 200 else None) for i, _ in texts]
+    docs, names = spark.createDataFrame(texts, "doc_id long, text string"), ["low_quality", "toxic"]
+    chain = toxicity.fit_chain(docs, spark.createDataFrame(marks, "doc_id long, low_quality int, toxic int"), names)
+    low, toxic = chain.score(["vile neat", "kind junk"]).T
+    assert toxic[0] > 0.5 > toxic[1] and low[1] > 0.5 > low[0]
+
+
 def test_arc_versions_and_damage():
     # Made-up archives with one record each.
     for version, extra in ((1, ""), (2, " 200 - - 0 f.arc")):
