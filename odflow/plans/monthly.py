@@ -25,7 +25,7 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     raw = inputs.raw_trips(spark, source)
     lines = inputs.landed_lines(spark, source)
     listing = inputs.landing_files(spark, source)
-    month = months.write_months(months.load_previous_month(raw, as_of), lake)
+    month = months.store_previous_month(raw, lake, as_of)
     ingest.load_bronze(spark, raw, lines, inputs.station_master(spark, source), inputs.station_sheet(spark, source),
                        lake)
     od_raw = lake.read(*ingest.RAW_TABLE)

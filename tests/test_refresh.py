@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from odflow.operators import enrich, flow
-from odflow.plans import forecast, months
+from odflow.plans import forecast, monthly, months
 from odflow.sources.tables import RAW_TRIP_SCHEMA, Lakehouse
 from odflow.streaming import landed_ingest, station_flow
 
@@ -70,6 +70,19 @@ def test_emptied_month_is_replaced(spark, lake):
     assert months.previous_month_load(spark, other, lake=lake).count() == 0
 
 
+def test_monthly_run_replaces_an_emptied_month(spark, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("the month is stored")
+    monkeypatch.setattr(monthly.ingest, "load_bronze", stop)
+    names = ["landed_lines", "landing_files", "station_master", "station_sheet"]
+    full, other = _copy_as_folders(spark, ["od_trips_raw", *names]), _copy_as_folders(spark, names)
+    spark.read.parquet(f"{full}/od_trips_raw.parquet").filter("service_date not like '202606%'").write.parquet(f"{other}/od_trips_raw.parquet")
+    for folder, has_rows in ((full, True), (other, False)):
+        with pytest.raises(InterruptedError):
+            monthly.monthly_run(spark, folder, lake=lake)
+        assert (lake.read(*months.MONTH_TABLE).count() > 0) == has_rows
+
+
 def test_strict_typing_checks_rows_before_dropping_them(spark):
     row = {f: "1" for f in RAW_TRIP_SCHEMA.fieldNames()} | {"service_date": "x", "trip_count": "0"}
     raw = spark.createDataFrame([tuple(row.values())], RAW_TRIP_SCHEMA)
