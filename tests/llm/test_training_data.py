@@ -104,6 +104,12 @@ def test_repeated_lines_match_brute_force(spark):
     assert line_copies.drop_repeated_lines(docs).count() == 4
 
 
+def test_lines_of_low_similarity_are_linked(spark):
+    text = "\n".join(line for i in range(12) for line in (f"a{i} c{i}", f"a{i} b{i} c{i}"))
+    found = line_copies.repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"), percent=66).first()
+    assert list(found.repeated) == list(range(2, 25, 2))
+
+
 def test_neighbours_match_brute_force(spark):
     x = np.random.default_rng(5).normal(size=(300, 16)).astype(np.float32)
     x[7] = x[3]
