@@ -65,7 +65,7 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     """Export CSV files of one column layout, every column as text.
 
     Columns are mapped by their header names, whatever the file's order; a
-    byte-order mark in the header is dropped and the Korean names are renamed
+    byte-order mark and blanks around the names are dropped and the Korean names are renamed
     to the English column names once, here. A header that lacks one of the
     ten columns raises. Files of different layouts are read separately,
     since one CSV read applies the first file's header to all of them.
@@ -74,7 +74,7 @@ def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     df = (spark.read.option("header", True).option("inferSchema", False).option("encoding", encoding)
           .option("escape", "\"").option("enforceSchema", False).option("mode", "PERMISSIVE").csv(path))
-    names = {c.lstrip("\ufeff").strip("\r"): c for c in df.columns}
+    names = {c.lstrip("\ufeff").strip(): c for c in df.columns}
     missing = [k for _, k in RAW_TRIP_COLUMNS if k not in names]
     if missing:
         raise ValueError(f"export header lacks {missing}: {path}")

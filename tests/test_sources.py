@@ -41,6 +41,13 @@ def test_read_raw_csv_both_charsets_and_orders(spark):
     assert {r.source_file for r in a} == {"od_202606.csv"}
 
 
+def test_header_names_may_have_blanks(spark):
+    d = tempfile.mkdtemp(prefix="odflow-blanks-")
+    with open(os.path.join(d, "od_202606.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(f" {k} " for _, k in RAW_TRIP_COLUMNS)] + [_csv_line(r) for r in ROWS]) + "\n")
+    assert [tuple(r[c] for c in RAW_FIELDS) for r in read_raw_csv(spark, d).collect()] == ROWS
+
+
 def _column_letter(i):
     s = ""
     i += 1
