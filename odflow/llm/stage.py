@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.session import checkpoint_dir
+from odflow.sources.tables import delete_own_folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -25,6 +26,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that are removed as soon as later results no longer need them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        self.folders.append(new_folder(self.spark, name))
+        df.write.parquet(self.folders[-1])
+        return self.spark.read.schema(df.schema).parquet(self.folders[-1])
+
+    def clear(self, but_last: int = 0) -> None:
+        """Remove the tables stored so far, except the last ``but_last`` ones."""
+        old, self.folders = self.folders[:len(self.folders) - but_last], self.folders[len(self.folders) - but_last:]
+        for folder in old:
+            delete_own_folder(self.spark, folder)
+
+
 def maybe_in(column: Column, keys: DataFrame, size: int = 1 << 16) -> Column:
     """Whether ``column`` may be among the 64-bit integers in the first column of ``keys``: never wrong when it says no.
 
