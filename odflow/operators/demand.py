@@ -125,7 +125,7 @@ def _feature_stages(features: tuple[str, ...], with_station: bool):
     return stages
 
 
-TRAIN_ROWS_PER_TASK = 500_000
+GROUPS_PER_TASK = 10_000   # the trees make many short passes over few rows
 
 
 def fit_demand(rows: DataFrame, params: BoostingParams = BoostingParams(),
@@ -146,16 +146,15 @@ def fit_demand(rows: DataFrame, params: BoostingParams = BoostingParams(),
         stages.append(indexer)
     stages += _feature_stages(features, with_station)
     prep = PipelineModel(stages)
-    # Even cached partitions, at least one per core: each boosting round runs several
-    # passes over the rows. Every ten
-    # rounds the running predictions are checkpointed, so a lost executor
-    # never replays the whole boosting history.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    learned = rows.filter(~F.col("is_test"))
-    parts = max(cores, -(-learned.count() // TRAIN_ROWS_PER_TASK))
-    train = (prep.transform(learned)
-             .select("features", F.col(TARGET).cast("double").alias("label")).repartition(parts).cache())
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction",
+    # Days of one station, weekday and hour look alike to the trees. Squared error needs only their mean
+    # and number, so the rounds run over one weighted row for each, however long the history is. Every ten
+    # rounds the running predictions are checkpointed, so a lost executor never replays them all.
+    alike = ["station_id", "weekday", "hour", "day_part"] if with_station else ["weekday", "hour", "day_part"]
+    groups = rows.filter(~F.col("is_test")).groupBy(*alike).agg(
+        F.avg(F.col(TARGET).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    groups = groups.checkpoint()
+    train = prep.transform(groups).select("features", "label", "weight").repartition(-(-groups.count() // GROUPS_PER_TASK) or 1).cache()
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", predictionCol="prediction",
                        maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.step_size,
                        seed=params.seed, maxBins=params.max_bins, checkpointInterval=10,
                        cacheNodeIds=False)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflow.operators import demand, flow, outliers, ranking
-from odflow.plans import inputs
+from odflow.operators import demand, flow, outliers, ranking, shortage
+from odflow.plans import gold, inputs
 from odflow.session import checkpoint_dir
 from odflow.sources.tables import Lakehouse, input_version
 
 FORECAST_TABLE = ("gold", "demand_forecast")
+MORNING_TABLE = ("gold", "morning_shortage_forecast")
 RUNS_TABLE = ("gold", "model_runs")
 MODELS_LAYER = "models"
 
@@ -118,14 +119,12 @@ def record_runs(spark: SparkSession, runs: list[demand.FittedRun], lake: Lakehou
     """Appends the runs to the runs table, keeping earlier runs; returns their rows. A fit is logged once per table."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     ids = [r.extra.setdefault("run_id", uuid.uuid4().hex) for r in runs]
+    known = {r["run_id"] for r in lake.read(*RUNS_TABLE).filter(F.col("run_id").isin(ids)).select("run_id").collect()} \
+        if lake.exists(*RUNS_TABLE) else set()
     rows = [(i, now, r.name, r.params.n_estimators, r.params.max_depth, float(r.params.learning_rate),
              int(r.row_count), int(r.train_rows), int(r.test_rows), r.mae, r.rmse, r.threshold, r.station_id)
-            for i, r in zip(ids, runs) if r.extra.get("logged_in") != lake.root]
-    for r in runs:
-        r.extra["logged_in"] = lake.root
-    if not rows:
-        return lake.read(*RUNS_TABLE, schema=RUN_SCHEMA).filter(F.col("run_id").isin(ids))
-    table = lake.write(spark.createDataFrame(rows, RUN_SCHEMA), *RUNS_TABLE, mode="append")
+            for i, r in zip(ids, runs) if i not in known]
+    table = lake.write(spark.createDataFrame(rows, RUN_SCHEMA), *RUNS_TABLE, mode="append") if rows else lake.read(*RUNS_TABLE)
     return table.filter(F.col("run_id").isin(ids))
 
 
@@ -293,3 +292,12 @@ def station_detail(spark: SparkSession, source: str) -> DataFrame:
 def approx_outflow_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Approximate outflow percentiles per day part."""
     return outliers.outflow_quantiles(features(spark, source))
+
+
+def morning_shortage_forecast(spark: SparkSession, source: str, check: _dt.date = _dt.date(2026, 6, 1), plan: _dt.date = _dt.date(2026, 7, 1),
+                              lake: Lakehouse | None = None) -> DataFrame:
+    """Forecasts next month's morning shortages per station and day, and last month's as a check, and writes them."""
+    lake = lake or Lakehouse(spark)
+    checkpoint_dir(spark)
+    history = gold.balanced_rush_hour_rebalancing(spark, source).checkpoint()
+    return lake.write(shortage.shortage_forecast(history, check, plan), *MORNING_TABLE)

@@ -19,17 +19,17 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     """Runs every monthly step in order, each reading what the previous wrote,
     and returns the row count of every table at the end of the run.
 
-    Each step replaces the tables it writes (the month step only its month
-    partition), so a rerun after a stop gives the same tables.
+    Each step replaces the tables it writes in one step each (the month table only its
+    month), so a rerun after a stop gives the same tables. What one step wrote is what the next ones
+    read, even if another run writes the same tables meanwhile.
     """
     raw = inputs.raw_trips(spark, source)
     lines = inputs.landed_lines(spark, source)
     listing = inputs.landing_files(spark, source)
     month = months.store_previous_month(raw, lake, as_of)
-    ingest.load_bronze(spark, raw, lines, inputs.station_master(spark, source), inputs.station_sheet(spark, source),
-                       lake)
-    od_raw = lake.read(*ingest.RAW_TABLE)
-    enriched = lake.write(enrich.enrich_trips(od_raw, lake.read(*ingest.MASTER_TABLE)), *silver.ENRICHED_TABLE)
+    od_raw, stations, info = ingest.store_bronze(raw, lines, inputs.station_master(spark, source),
+                                                 inputs.station_sheet(spark, source), lake)
+    enriched = lake.write(enrich.enrich_trips(od_raw, stations), *silver.ENRICHED_TABLE)
     net = lake.write(flow.net_flow(enriched), *gold.NET_FLOW_TABLE)
     rush = lake.write(flow.rush_balance(net), *gold.RUSH_TABLE)
     feats = lake.write(flow.demand_features(net), *gold.FEATURES_TABLE, sort_within=gold.FEATURE_ORDER)
@@ -37,9 +37,8 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     forecast.save_model(run, forecast.demand.training_rows(feats).filter("NOT is_test"), lake)
     forecast.record_runs(spark, [run], lake)
     scored = lake.write(forecast.forecast_rows(run.model, feats), *forecast.FORECAST_TABLE)
-    months.expire_months(spark, listing, od_raw, lake, as_of)
-    tables = [("od_raw_month", month), ("od_raw", lake.read(*ingest.RAW_TABLE)),
-              ("station_master", lake.read(*ingest.MASTER_TABLE)), ("station_info", lake.read(*ingest.INFO_TABLE)),
+    _, left = months.expire_months(spark, listing, od_raw, lake, as_of)
+    tables = [("od_raw_month", month), ("od_raw", left), ("station_master", stations), ("station_info", info),
               ("od_enriched", enriched), ("station_net_flow", net), ("rush_hour_rebalancing", rush),
               ("ml_features", feats), ("demand_forecast", scored)]
     counts = [(name, df.count()) for name, df in tables]

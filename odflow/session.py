@@ -8,10 +8,13 @@ the session.
 from __future__ import annotations
 
 import tempfile
+import threading
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.odflow.warehouse"
+_CHARSETS = threading.RLock()   # one thread at a time changes the session's charset settings
 
 
 def build_session(master: str = "local[*]", app_name: str = "odflow", shuffle_partitions: int = 8,
@@ -60,14 +63,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the layer tables: ``spark.odflow.warehouse`` if set, else the
-    session's ``spark.sql.warehouse.dir``."""
+    session's ``spark.sql.warehouse.dir``, which must be shared storage on a cluster."""
     return _conf(spark, WAREHOUSE_CONF) or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def enable_legacy_charsets(spark: SparkSession) -> None:
-    """Allow Java charsets such as EUC-KR in ``decode``, and make undecodable bytes
-    come out as replacement characters rather than failing the task, so the
-    scanners can detect and quarantine them. The settings must stay on until
-    the reading action has run."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+@contextmanager
+def legacy_charsets(spark: SparkSession):
+    """Allow Java charsets such as EUC-KR in the ``decode`` and ``encode`` of DataFrames built inside, and make undecodable
+    bytes come out as replacement characters rather than failing the task, so that scanners can
+    quarantine them. Spark fixes both when a DataFrame is built; other queries keep the session's own settings."""
+    names = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+    with _CHARSETS:
+        before = [spark.conf.get(n) for n in names]
+        for n in names:
+            spark.conf.set(n, "true")
+        try:
+            yield
+        finally:
+            for n, v in zip(names, before):
+                spark.conf.set(n, v)

@@ -3,25 +3,25 @@
 Inputs are Parquet tables in one folder (``<folder>/<name>.parquet``). Outputs
 live in a warehouse root as ``<root>/<layer>/<table>`` Parquet folders, so any
 Hadoop-compatible store shared by the cluster can hold them. Each write goes
-through Spark's file committer, so a lost executor only reruns its tasks and a
-rerun of a job replaces what an interrupted run left.
+through Spark's file committer into a folder of its own, so a lost executor only
+reruns its tasks, and becomes the table's current version in one step.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflow.session import checkpoint_dir, warehouse_root
+from odflow.session import warehouse_root
+from odflow.sources.versions import Version, VersionLog
 
 LAYERS = ("bronze", "silver", "gold")
-# Partition columns holding text labels; a path read would otherwise type
-# month labels such as 202606 as numbers.
-TEXT_PARTITIONS = ("ym",)
+FOLDER_COLUMN = "in_folder"   # names the folders of one value each
 
 # The raw trip export columns, in export order, with their Korean header names.
 RAW_TRIP_COLUMNS = (
@@ -91,7 +91,12 @@ def list_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Lakehouse:
-    """Layer tables under one root folder."""
+    """Layer tables under one root folder.
+
+    A table is replaced, extended or cut in one step (see ``versions``). Earlier versions stay readable; what only
+    they use is listed by ``superseded``, for the storage's own clean-up. The DataFrame that a write returns
+    keeps showing the version it made, whatever others write meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, fmt: str = "parquet", named: bool = True):
         self.spark = spark
@@ -102,6 +107,9 @@ class Lakehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def versions(self, layer: str, name: str) -> VersionLog:
+        return VersionLog(self.spark, self.path(layer, name))
+
     def ensure_layers(self, layers=LAYERS) -> list[str]:
         """Create the layer namespaces if missing, each located under the root."""
         have = {d.name for d in self.spark.catalog.listDatabases()}
@@ -110,68 +118,97 @@ class Lakehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
         return list(layers)
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
-              partition_by: tuple[str, ...] | list[str] | None = None, dynamic: bool = False,
-              sort_within: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a layer table and return the table as read back.
-
-        ``mode`` is ``overwrite`` (replace the table) or ``append``; ``dynamic``
-        overwrites only the partitions that receive rows.
+    def _store(self, df: DataFrame, table: str, by: str | None, sort_within) -> list:
+        """Write ``df`` to a new folder and list it, or its folder per value of ``by``, which also stays a column."""
+        new, order = uuid.uuid4().hex, list(sort_within or ())
+        if not by:
+            (df.sortWithinPartitions(*order) if order else df).write.format(self.fmt).save(f"{table}/{new}")
+            return [[None, new]]
+        df = df.withColumn(FOLDER_COLUMN, F.col(by))
+        df = df.sortWithinPartitions(FOLDER_COLUMN, *order) if order else df
+        df.write.format(self.fmt).partitionBy(FOLDER_COLUMN).save(f"{table}/{new}")
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{new}")
+        names = [s.getPath().getName() for s in folder.getFileSystem(
+            self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder) if s.isDirectory()]
+        value = lambda name: None if name.endswith("__HIVE_DEFAULT_PARTITION__") else unquote(name.split("=", 1)[1])
+        return [[value(n), f"{new}/{n}"] for n in sorted(names) if n.startswith(f"{FOLDER_COLUMN}=")]
+
+    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite", by: str | None = None,
+              only_given: bool = False, sort_within: tuple[str, ...] | list[str] | None = None, tag: str | None = None,
+              values: list[str | None] | None = None) -> DataFrame:
+        """Write ``df`` as a layer table and return the new version as read back.
+
+        ``mode`` is ``overwrite`` (replace the table) or ``append``. Rows with one value of ``by`` share a folder. With
+        ``only_given``, overwriting leaves the folders of other values as they are: just those of ``values`` are
+        replaced, by default those that receive rows. A ``tag`` tells later runs what the version contains.
         """
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
-        w = df.write.mode(mode).format(self.fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.save(self.path(layer, name))
-        if self.named and "/" not in name:
-            self.register(layer, name)
-        return self.read(layer, name, schema=df.schema)
-
-    def register(self, layer: str, name: str) -> None:
-        """Make the table readable in SQL as ``layer.name``; the name follows the root written last."""
+        new = self._store(df, self.path(layer, name), by, sort_within)
+        given = set(values if values is not None else [v for v, _ in new])
+
+        def change(last: Version | None) -> Version:
+            kept = last.folders if last and mode == "append" else [
+                f for f in last.folders if f[0] not in given] if last and only_given else []
+            return Version(df.schema.jsonValue(), kept + new, by, tag)
+        return self._changed(layer, name, change)
+
+    def _changed(self, layer: str, name: str, change) -> DataFrame:
+        version = self.versions(layer, name).commit(change)
+        if self.named:
+            self.register(layer, name, version)
+        return self._rows(layer, name, version)
+
+    def remove(self, layer: str, name: str, values) -> DataFrame:
+        """The table without the folders of the given values; the rows of all others stay where they are."""
+        gone = set(values)
+        last = self.versions(layer, name).get()
+        if not any(v in gone for v, _ in last.folders):
+            return self._rows(layer, name, last)
+        return self._changed(layer, name, lambda now: now.where(lambda v: v not in gone))
+
+    def restore(self, layer: str, name: str, number: int) -> DataFrame:
+        """Make the rows of an earlier version the current ones again, as a new version."""
+        earlier = self.versions(layer, name).get(number)
+        return self._changed(layer, name, lambda now: earlier)
+
+    def superseded(self, layer: str, name: str, keep: int = 2) -> list[str]:
+        """Folders that none of the last ``keep`` versions uses."""
+        log = self.versions(layer, name)
+        used = [{folder for _, folder in log.get(n).folders} for n in log.numbers()]
+        return sorted(f"{self.path(layer, name)}/{f}" for f in set().union(*used[:-keep]) - set().union(*used[-keep:]))
+
+    def register(self, layer: str, name: str, version: Version) -> None:
+        """Make the table readable in SQL as ``layer.name``; the name follows the version and root written last."""
+        schema = T.StructType.fromJson(version.columns)
+        if version.folders:
+            folders = ",".join(re.sub(r"([\\{},*?\[\]])", r"\\\1", f) for _, f in version.folders)
+            place = f"{self.path(layer, name)}/{{{folders}}}" if len(version.folders) > 1 else f"{self.path(layer, name)}/{folders}"
+            rows = ", ".join(f"`{c}`" for c in schema.names) + f" FROM {self.fmt}.`{place}`"
+        else:
+            rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema) + " WHERE false"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {self.fmt}.`{self.path(layer, name)}`")
-
-    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        r = self.spark.read.format(self.fmt)
-        if schema is not None:
-            r = r.schema(schema)
-        df = r.load(self.path(layer, name))
-        if schema is not None:
-            return df.select(*schema.fieldNames())
-        for c in TEXT_PARTITIONS:
-            if c in df.columns:
-                df = df.withColumn(c, F.col(c).cast("string"))
-        return df
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT {rows}")
+
+    def _rows(self, layer: str, name: str, version: Version) -> DataFrame:
+        schema = T.StructType.fromJson(version.columns)
+        if not version.folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).schema(schema).load([f"{self.path(layer, name)}/{f}" for _, f in version.folders])
+
+    def read(self, layer: str, name: str, number: int | None = None, values=None) -> DataFrame:
+        """The table's current version or an earlier one; with ``values``, only from the folders of these."""
+        version = self.versions(layer, name).get(number)
+        if version is None:
+            raise FileNotFoundError(f"table {layer}.{name} was never written under {self.root}")
+        return self._rows(layer, name, version if values is None else version.where(set(values).__contains__))
 
     def exists(self, layer: str, name: str) -> bool:
-        """Whether the table has been written. Errors of the storage itself are raised."""
-        try:
-            self.spark.read.format(self.fmt).load(self.path(layer, name))
-            return True
-        except AnalysisException as e:
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
-
-    def replace_rows(self, layer: str, name: str, keep) -> DataFrame:
-        """Rewrite a table with ``keep(table)``, through a staging copy.
-
-        A table cannot be overwritten while it is read, so the kept rows are
-        first written to a staging folder made by this call under the shared
-        checkpoint folder, and the table is then overwritten from that copy.
-        The staging folder is removed afterwards.
-        """
-        current = self.read(layer, name)
-        schema = current.schema
-        staging = f"{checkpoint_dir(self.spark).rstrip('/')}/odflow-staging-{uuid.uuid4().hex}"
-        keep(current).write.mode("errorifexists").format(self.fmt).save(staging)
-        out = self.write(self.spark.read.format(self.fmt).schema(schema).load(staging), layer, name)
-        delete_own_folder(self.spark, staging)
-        return out
+        """Whether the table has been written."""
+        return bool(self.versions(layer, name).numbers())
+
+    def tag(self, layer: str, name: str) -> str | None:
+        """What the last write said that the table contains."""
+        version = self.versions(layer, name).get()
+        return version.tag if version else None
 
 
 def delete_own_folder(spark: SparkSession, path: str) -> None:

@@ -1,11 +1,15 @@
 """The demand model: acceptance against the mean predictor, on the sf0.01 tables."""
 
+import tempfile
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from odflow.operators import demand
 from odflow.plans import forecast
+from odflow.sources.tables import Lakehouse
 
 
 @pytest.fixture(scope="module")
@@ -73,12 +77,17 @@ def test_single_station_model_near_mean(spark, runs):
     assert run.mae <= 1.1 * demand.mean_predictor_mae(rows)
 
 
-def test_run_log_appends(spark, lake, runs):
-    src, _ = runs
+def test_run_log_keeps_every_run_once(spark, lake, runs):
+    src, run = runs
     first = forecast.model_run_log(spark, src, lake=lake).collect()
-    forecast.model_run_log(spark, src, lake=lake)
     assert sorted(r.run_name for r in first) == ["all_stations", "outlier_removed", "single_station"]
-    assert lake.read(*forecast.RUNS_TABLE).count() == 6
+    other = Lakehouse(spark, tempfile.mkdtemp(prefix="odflow-runs-"))
+    for where in (other, lake, other):
+        assert sorted(forecast.model_run_log(spark, src, lake=where).collect()) == sorted(first)
+        assert where.read(*forecast.RUNS_TABLE).count() == 3
+    again = replace(run, extra={})
+    assert forecast.record_runs(spark, [again], lake).count() == 1
+    assert lake.read(*forecast.RUNS_TABLE).count() == 4
 
 
 def test_holdout_predictions_beat_mean(spark, runs):

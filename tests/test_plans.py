@@ -21,10 +21,10 @@ def test_month_filter_prunes_partitions(spark, lake):
 
     from odflow.plans import inputs, months
     src = data_dir("sf0.001")
-    months.write_months(months.with_month(inputs.raw_trips(spark, src)), lake)
-    one = lake.read(*months.MONTH_TABLE).filter(F.col("ym") == "202606")
-    plan = _plan(one)
-    assert "PartitionFilters: [isnotnull(ym" in plan and "202606" in plan
+    every = lake.write(months.with_month(inputs.raw_trips(spark, src)), *months.MONTH_TABLE, by="ym")
+    one = lake.read(*months.MONTH_TABLE, values=["202606"])
+    assert one.count() == every.filter(F.col("ym") == "202606").count() > 0
+    assert len(one.inputFiles()) < len(every.inputFiles())
 
 
 def test_flow_jobs_run_no_python(spark):

@@ -73,7 +73,7 @@ def test_emptied_month_is_replaced(spark, lake):
 def test_monthly_run_replaces_an_emptied_month(spark, lake, monkeypatch):
     def stop(*_):
         raise InterruptedError("the month is stored")
-    monkeypatch.setattr(monthly.ingest, "load_bronze", stop)
+    monkeypatch.setattr(monthly.ingest, "store_bronze", stop)
     names = ["landed_lines", "landing_files", "station_master", "station_sheet"]
     full, other = _copy_as_folders(spark, ["od_trips_raw", *names]), _copy_as_folders(spark, names)
     spark.read.parquet(f"{full}/od_trips_raw.parquet").filter("service_date not like '202606%'").write.parquet(f"{other}/od_trips_raw.parquet")
