@@ -13,7 +13,7 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,13 +118,13 @@ class Lakehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
         return list(layers)
 
-    def _store(self, df: DataFrame, table: str, by: str | None, sort_within) -> list:
-        """Write ``df`` to a new folder and list it, or its folder per value of ``by``, which also stays a column."""
+    def _store(self, df: DataFrame, table: str, by: str | Column | None, sort_within) -> list:
+        """Write ``df`` to a new folder and list it, or its folder per value of ``by``, which is no part of the columns."""
         new, order = uuid.uuid4().hex, list(sort_within or ())
-        if not by:
+        if by is None:
             (df.sortWithinPartitions(*order) if order else df).write.format(self.fmt).save(f"{table}/{new}")
             return [[None, new]]
-        df = df.withColumn(FOLDER_COLUMN, F.col(by))
+        df = df.withColumn(FOLDER_COLUMN, F.col(by) if isinstance(by, str) else by)
         df = df.sortWithinPartitions(FOLDER_COLUMN, *order) if order else df
         df.write.format(self.fmt).partitionBy(FOLDER_COLUMN).save(f"{table}/{new}")
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/{new}")
@@ -133,12 +133,12 @@ class Lakehouse:
         value = lambda name: None if name.endswith("__HIVE_DEFAULT_PARTITION__") else unquote(name.split("=", 1)[1])
         return [[value(n), f"{new}/{n}"] for n in sorted(names) if n.startswith(f"{FOLDER_COLUMN}=")]
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite", by: str | None = None,
+    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite", by: str | Column | None = None,
               only_given: bool = False, sort_within: tuple[str, ...] | list[str] | None = None, tag: str | None = None,
               values: list[str | None] | None = None) -> DataFrame:
         """Write ``df`` as a layer table and return the new version as read back.
 
-        ``mode`` is ``overwrite`` (replace the table) or ``append``. Rows with one value of ``by`` share a folder. With
+        ``mode`` is ``overwrite`` (replace the table) or ``append``. Rows with one value of ``by``, a column or an expression, share a folder. With
         ``only_given``, overwriting leaves the folders of other values as they are: just those of ``values`` are
         replaced, by default those that receive rows. A ``tag`` tells later runs what the version contains.
         """
@@ -148,7 +148,7 @@ class Lakehouse:
         def change(last: Version | None) -> Version:
             kept = last.folders if last and mode == "append" else [
                 f for f in last.folders if f[0] not in given] if last and only_given else []
-            return Version(df.schema.jsonValue(), kept + new, by, tag)
+            return Version(df.schema.jsonValue(), kept + new, tag)
         return self._changed(layer, name, change)
 
     def _changed(self, layer: str, name: str, change) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state: its columns, and the folders with their value of the column ``by``, if there is one."""
+    """One complete state: its columns, its folders, each with the value that its rows share (or None), and a tag."""
 
     columns: dict
     folders: list
-    by: str | None = None
     tag: str | None = None
     number: int = 0
 
