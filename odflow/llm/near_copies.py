@@ -36,10 +36,17 @@ def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the parities of the shingles' hash buckets, in 64-bit words; their number is a power of two and
+    grows with the text, so that the bitmap of a long text tells as much as that of a short one."""
+    bits = max(64 * SIGNATURE_WORDS, 1 << int(len(shingles) - 1).bit_length())
+    odd = np.bincount(((shingles >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(counts, width: int, percent: int):
-    """Per text: its number of shingles, a bitmap of the parities of their hash buckets, and its rarest
+    """Per text: its number of shingles, their bitmap, folded to a fixed size and, for long texts, whole, and its rarest
     shingles, so many that two similar texts share at least one of them."""
-    bits = 64 * SIGNATURE_WORDS
 
     def run(batches):
         for batch in batches:
@@ -48,14 +55,29 @@ def _sketches(counts, width: int, percent: int):
                 s = shingle_set(text, width)
                 n = len(s)
                 if n:
-                    odd = np.bincount(((s >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                    bitmap = _parities(s)
+                    folded = np.bitwise_xor.reduce(bitmap.reshape(-1, SIGNATURE_WORDS), axis=0)
                     order = np.lexsort((s, counts.value[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))
-                    out.append((key, n, np.packbits(odd.astype(np.uint8)).view(np.int64),
+                    out.append((key, n, folded, bitmap if len(bitmap) > SIGNATURE_WORDS else None,
                                 s[order[:n - -(-percent * n // 100) + 1]].view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "n", "signature", "rare"])
+            yield pd.DataFrame(out, columns=["key", "n", "signature", "bitmap", "rare"])
     return run
 
 
+def _long_texts_agree(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those of long texts whose whole bitmaps differ in too many bits. That spares
+    fetching their texts. Of bitmaps of different sizes, the larger is folded first."""
+    whole = sketches.where(F.col("bitmap").isNotNull()).select("key", "n", "bitmap")
+    side = lambda end, name: whole.select(F.col("key").alias(end), F.col("n").alias(f"n_{name}"), F.col("bitmap").alias(name))
+    both = pairs.join(side("a", "x"), "a", "left").join(side("b", "y"), "b", "left")
+    size = F.least(F.size("x"), F.size("y"))
+    xor = lambda p, q: p.bitwiseXOR(q)
+    folded = lambda c: F.when(F.size(c) == size, F.col(c)).when(F.size(c) == 2 * size, F.zip_with(F.slice(c, F.lit(1), size), F.slice(c, size + 1, size), xor))
+    differ = F.aggregate(F.zip_with(folded("x"), folded("y"), xor), F.lit(0), lambda total, word: total + F.bit_count(word))
+    n = F.col("n_x") + F.col("n_y")
+    return both.where(F.coalesce((100 + percent) * (n - differ) >= 2 * percent * n, F.lit(True))).select("a", "b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose exact shingle sets are similar enough, by intersecting sorted arrays."""
     def run(batches):
@@ -131,7 +153,7 @@ def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> Da
     """Every distinct text that has shingles: the hash ``key`` of the text, their number ``n`` and its ``group``."""
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
-    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, rare array<long>")
+    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, bitmap array<long>, rare array<long>")
                       .dropDuplicates(["key"]), "sketches")
     facts = sketches.select("key", "n", "signature")
     shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
@@ -140,7 +162,7 @@ def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> Da
         grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
             groups.withColumnRenamed("node", "key"), "key", "left")
         apart = _apart(grouped.withColumn("group", F.coalesce("component", "key")).drop("component"), "group")
-        pairs = stored(pairs_of(apart, facts, percent), "pairs")
+        pairs = stored(_long_texts_agree(pairs_of(apart, facts, percent), sketches, percent), "pairs")
         found = stored(_verified(pairs, texts, width, percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
@@ -189,8 +211,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     own = F.when(F.col("blank") | F.col("group").isNull(), F.col("_row"))
     first = stored(grouped.groupBy(own.alias("own"), F.when(own.isNull(), F.col("group")).alias("group")).agg(
         F.min(F.struct(F.col("id").isNull(), "id", "key", "_row")).alias("first")).select("first._row"), "first")
+    kept = docs.select(key.alias("_row"), F.struct("*").alias("doc")).join(first, "_row", "left_semi")
     place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return docs.withColumn("_row", key).join(first, "_row", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
+    return kept.select("doc", place.alias("place")).where("place = 1").select("doc.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,12 +44,13 @@ class Scratch:
             delete_own_folder(self.spark, folder)
 
 
-def maybe_in(column: Column, keys: DataFrame, size: int = 1 << 16) -> Column:
+def maybe_in(column: Column, keys: DataFrame) -> Column:
     """Whether ``column`` may be among the 64-bit integers in the first column of ``keys``: never wrong when it says no.
 
-    A bitmap of ``size`` 64-bit words, whatever the number of keys, is made once and read like a constant.
-    It spares rows a shuffle before the exact join that must follow.
+    A bitmap of about 16 bits per key, 16 MB at most, is made once and read like a constant. It spares rows a
+    shuffle before the exact join that must follow; with very many keys it spares fewer.
     """
+    size = min(max(1 << 12, 1 << (keys.count() // 4).bit_length()), 1 << 21)
     slot = F.pmod(F.col(keys.columns[0]), F.lit(64 * size))
     words = keys.groupBy((slot / 64).cast("int").alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))).alias("bits"))
