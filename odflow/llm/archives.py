@@ -11,8 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.llm.stage import maybe_in, stored
+
 END = "\r\n\r\n"               # closes every WARC record
-RECORDS_PER_FILE = 2000        # a file is read as one value, so this bounds a task's memory
+FILE_BYTES = 256 << 20         # a file is read as one value, so this bounds a task's memory
 ARC_FIELDS = {                 # header fields of a record, by ARC version
     1: ("url", "ip", "date", "content_type", "length"),
     2: ("url", "ip", "date", "content_type", "result", "checksum", "location", "offset", "filename", "length"),
@@ -83,14 +85,20 @@ def write_warc(records: DataFrame, folder: str, order_by: str, least_bytes: int
 
     Of records with equal payloads of at least ``least_bytes`` bytes, the one with the greatest
     ``order_by`` (a column of ``records``) is a response; the others are revisits that refer to it and
-    keep only their HTTP headers. Only digests are shuffled, never payloads. Spark's text writer ends each
-    record with two line breaks, which makes its part files plain WARC files.
+    keep only their HTTP headers. Spark's text writer ends each record with two line breaks, which makes its part
+    files plain WARC files. A file holds so many records that even the largest ones would fit ``FILE_BYTES``.
+
+    Ids and digests are grouped first. Records whose digest occurs once are written from where they are read;
+    only those of repeated digests go through a join. Without records, nothing but empty files is written.
     """
     named = F.struct(F.col(order_by), "record_id")
-    original = records.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(
-        F.max(named).alias("o"), F.count("*").alias("n")).where("n > 1").select(
-        F.col("payload_digest").alias("digest"), F.col("o.record_id").alias("original"))
-    r = records.join(original, (F.col("payload_digest") == F.col("digest")) & (F.col("payload_bytes") >= least_bytes), "left")
+    digests = stored(records.groupBy(F.col("payload_digest").alias("digest")).agg(
+        F.max(named).alias("o"), F.count("*").alias("n"), F.max(F.col("payload_bytes") + F.length("http_headers")).alias("bytes")), "digests")
+    repeated = digests.where((F.col("n") > 1) & (F.col("bytes") >= least_bytes)).select("digest", F.col("o.record_id").alias("original"))
+    per_file = max(FILE_BYTES // (2000 + (digests.agg(F.max("bytes")).first()[0] or 0)), 1)
+    joined = maybe_in(F.xxhash64("payload_digest"), repeated.select(F.xxhash64("digest")))
+    r = records.where(~joined).withColumn("original", F.lit(None).cast("string")).unionByName(records.where(joined).join(
+        repeated, (F.col("payload_digest") == F.col("digest")) & (F.col("payload_bytes") >= least_bytes), "left").drop("digest"))
     again = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
     text = lambda c: F.col(c).cast("string")
     head = F.when(F.length("http_headers") > 0, F.concat(text("http_headers"), F.lit(END))).otherwise("")
@@ -104,7 +112,7 @@ def write_warc(records: DataFrame, folder: str, order_by: str, least_bytes: int
              ("Content-Type", kind), ("Content-Length", F.octet_length(block).cast("string"))]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{k}: "), v) for k, v in lines])
     r.select(F.concat(header, F.lit(END), block)).write.option("lineSep", END).option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+        "maxRecordsPerFile", per_file).text(folder)
 
 
 def parse_warc(content: bytes):
