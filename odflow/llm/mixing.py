@@ -92,8 +92,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     plan = stored(mixing_plan(stored(_sized(docs, id_col, text_col, source_col, seed), "sized"), epochs), "mix")
     draw = F.xxhash64(F.lit(seed), row_key(id_col, text_col))
-    taken = docs.withColumn("source_key", row_key(source_col)).withColumn("draw", draw).join(plan.drop("size"), "source_key")
-    return taken.where(_copies() > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), _copies())).alias("_copy")).drop("_copy")
+    taken = docs.select(F.struct("*").alias("doc"), row_key(source_col).alias("source_key"), draw.alias("draw")).join(plan.drop("size"), "source_key")
+    return taken.where(_copies() > 0).select("doc", F.explode(F.sequence(F.lit(1), _copies()))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
