@@ -15,25 +15,35 @@ from odflow.llm.shingles import shingle_set
 from odflow.llm.stage import maybe_in, row_key, stored
 from odflow.sources.tables import read_input
 
-COUNT_BUCKETS = 1 << 16   # size of the table of shingle counts, whatever the corpus
+LETTERS_PER_BUCKET = 1000             # the table of shingle counts grows with the corpus, so that rare ones stay apart from common ones,
+BUCKETS = (1 << 16, 1 << 23)          # between these sizes
+COUNTS_PER_ROW = 1 << 16
 SIGNATURE_WORDS = 16      # 64-bit words of a document's bitmap signature
 
 
-def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur, by hash bucket: a table of fixed size over the whole corpus."""
-    def run(batches):
-        total = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+def _rarity(texts: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each hash bucket are, counted over the whole corpus, as the logarithm in steps of 1/8."""
+    letters = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = min(max(1 << (letters // LETTERS_PER_BUCKET).bit_length(), BUCKETS[0]), BUCKETS[1])
+
+    def count(batches):
+        total = np.zeros(size, dtype=np.uint32)
         for batch in batches:
-            found = [shingle_set(text, width) % np.uint64(COUNT_BUCKETS) for text in batch["text"]]
-            if found:
-                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNT_BUCKETS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": used, "n": total[used]})
-    rows = texts.select("text").mapInPandas(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
-    for r in rows.collect():
-        counts[r["bucket"]] = r["n"]
-    return counts
+            for text in batch["text"]:
+                np.add.at(total, (shingle_set(text, width) % np.uint64(size)).astype(np.int64), 1)
+        for at in range(0, size, COUNTS_PER_ROW):
+            if total[at:at + COUNTS_PER_ROW].any():
+                yield pd.DataFrame({"at": [at], "counts": [total[at:at + COUNTS_PER_ROW].tobytes()]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.float64) for c in rows["counts"])
+        steps = np.minimum(np.round(8 * np.log2(1 + total)), 255).astype(np.uint8)
+        return pd.DataFrame({"at": rows["at"].iloc[:1], "steps": [steps.tobytes()]})
+    rarity = np.zeros(size, dtype=np.uint8)
+    counted = texts.select("text").mapInPandas(count, "at long, counts binary").groupBy("at").applyInPandas(add, "at long, steps binary")
+    for r in counted.collect():
+        rarity[r["at"]:r["at"] + COUNTS_PER_ROW] = np.frombuffer(r["steps"], np.uint8)
+    return rarity
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
@@ -44,7 +54,7 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _sketches(counts, width: int, percent: int):
+def _sketches(rarity, width: int, percent: int):
     """Per text: its number of shingles, their bitmap, folded to a fixed size and, for long texts, whole, and its rarest
     shingles, so many that two similar texts share at least one of them."""
 
@@ -57,7 +67,7 @@ def _sketches(counts, width: int, percent: int):
                 if n:
                     bitmap = _parities(s)
                     folded = np.bitwise_xor.reduce(bitmap.reshape(-1, SIGNATURE_WORDS), axis=0)
-                    order = np.lexsort((s, counts.value[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))
+                    order = np.lexsort((s, rarity.value[(s % np.uint64(len(rarity.value))).astype(np.int64)]))
                     out.append((key, n, folded, bitmap if len(bitmap) > SIGNATURE_WORDS else None,
                                 s[order[:n - -(-percent * n // 100) + 1]].view(np.int64)))
             yield pd.DataFrame(out, columns=["key", "n", "signature", "bitmap", "rare"])
@@ -152,8 +162,8 @@ def _tile_pairs(rows: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
 def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> DataFrame:
     """Every distinct text that has shingles: the hash ``key`` of the text, their number ``n`` and its ``group``."""
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
-    sketches = stored(texts.mapInPandas(_sketches(counts, width, percent), "key long, n int, signature array<long>, bitmap array<long>, rare array<long>")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(texts, width))
+    sketches = stored(texts.mapInPandas(_sketches(rarity, width, percent), "key long, n int, signature array<long>, bitmap array<long>, rare array<long>")
                       .dropDuplicates(["key"]), "sketches")
     facts = sketches.select("key", "n", "signature")
     shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
