@@ -143,8 +143,8 @@ def train_test_split(spark: SparkSession, source: str) -> DataFrame:
     return demand.training_rows(features(spark, source)).select(*demand.ROW_KEY, "is_test")
 
 
-def _metrics_row(spark, cols, values) -> DataFrame:
-    return spark.createDataFrame([tuple(values)], cols)
+def _metrics_row(spark, cols, *rows) -> DataFrame:
+    return spark.createDataFrame(list(rows), cols)
 
 
 def demand_model_fit(spark: SparkSession, source: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -187,6 +187,16 @@ def outlier_removed_retrain(spark: SparkSession, source: str, lake: Lakehouse |
          run.test_rows, run.mae, run.rmse))
 
 
+def outlier_removal_benefit(spark: SparkSession, source: str) -> DataFrame:
+    """The errors of the models fitted with and without outlier stations, on the same rows: the test rows of the
+    stations that stay. The split depends on nothing but a row's key, so neither model was fitted on any of them."""
+    runs = [all_stations_run(spark, source), outlier_removed_run(spark, source)]
+    kept = outliers.drop_outlier_stations(features(spark, source), threshold=runs[1].threshold)
+    test = demand.training_rows(kept).filter(F.col("is_test"))
+    return _metrics_row(spark, "run_name string, test_rows bigint, mae double, rmse double", *[
+        (run.name, runs[1].test_rows, *demand.error_metrics(run.model.transform(test))) for run in runs])
+
+
 def model_run_log(spark: SparkSession, source: str, lake: Lakehouse | None = None) -> DataFrame:
     """Records the all-station, outlier-removed and single-station runs."""
     lake = lake or Lakehouse(spark)

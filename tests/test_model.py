@@ -97,3 +97,14 @@ def test_holdout_predictions_beat_mean(spark, runs):
     assert scored.count() == run.test_rows
     mae = scored.agg(F.avg(F.abs(F.col("outflow") - F.col("prediction")))).first()[0]
     assert mae == pytest.approx(run.mae) and mae < demand.mean_predictor_mae(rows)
+
+
+def test_both_models_are_scored_on_the_same_rows(spark, runs):
+    src, run = runs
+    removed = forecast.outlier_removed_run(spark, src)
+    got = {r.run_name: r for r in forecast.outlier_removal_benefit(spark, src).collect()}
+    assert {r.test_rows for r in got.values()} == {removed.test_rows}
+    assert got["outlier_removed"].mae == pytest.approx(removed.mae) and got["outlier_removed"].rmse == pytest.approx(removed.rmse)
+    kept = {r.station_id for r in forecast.outlier_station_filter(spark, src).select("station_id").distinct().collect()}
+    errors = [abs(r.outflow - r.prediction) for r in forecast.holdout_predictions(spark, src).collect() if r.station_id in kept]
+    assert len(errors) == removed.test_rows and got["all_stations"].mae == pytest.approx(sum(errors) / len(errors))

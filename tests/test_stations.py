@@ -1,10 +1,11 @@
-"""Station dimension, gaps between the station lists, restocking transfers and the trip history repair."""
+"""Station dimension, gaps between the station lists, restocking, opening stock, districts and the trip history repair."""
 
 import datetime
+from collections import Counter, defaultdict
 
 from conftest import data_dir
-from odflow.operators import stations, transfers
-from odflow.plans import history, inputs
+from odflow.operators import districts, enrich, stations, stock, transfers
+from odflow.plans import gold, history, inputs
 from odflow.plans import stations as jobs
 
 MASTER = "station_id string, station_name string, lat string, lon string"
@@ -64,3 +65,57 @@ def test_history_repair_keeps_each_line_once(spark, lake):
     assert sum(r.rows_before for r in report) == raw.count()
     assert sum(r.rows_after for r in report) == repaired.count() == len(lines)
     assert history.each_line_once(repaired).count() == repaired.count()
+
+
+def test_opening_stock_of_small_days(spark):
+    day = datetime.date(2026, 6, 1)
+    trips = spark.createDataFrame(
+        [(day, 1000, "a", "b", 2), (day, 900, " a", "b ", 1), (day, 1500, "b", "a", 5), (day, 1600, "c", "c", 9), (day, 1700, "a", "", 2),
+         (day, 1800, None, "d", 3), (None, 900, "a", "b", 7), (day, None, "a", "b", 7)],
+        "service_date date, hhmm int, origin_id string, dest_id string, trip_count int")
+    got = {r.station_id: (r.bikes_needed, r.docks_needed, r.lowest_at) for r in stock.opening_stock(trips).collect()}
+    assert got == {"a": (3, 2, 1000), "b": (2, 3, 1500), "c": (0, 0, None), "d": (0, 3, None)}
+    assert stock.opening_stock(trips.limit(0)).count() == 0
+
+
+def test_opening_stock_equals_a_walk_through_each_day(spark, lake):
+    for scale in ("odd", "sf0.001"):
+        source = data_dir(scale)
+        lines = {tuple(r) for r in inputs.raw_trips(spark, source).drop("source_file").collect()}
+        once = enrich.valid_trips(enrich.type_trips(spark.createDataFrame([("f", *line) for line in lines], inputs.raw_trips(spark, source).schema)))
+        days = defaultdict(Counter)
+        for t in once.where("service_date IS NOT NULL AND hhmm IS NOT NULL").collect():
+            for station, bikes in ((t.origin_id, -t.trip_count), (t.dest_id, t.trip_count)):
+                if station and station.strip(" "):
+                    days[station.strip(" "), t.service_date][t.hhmm] += bikes
+        want = {}
+        for key, slots in days.items():
+            balance, low, high, at = 0, 0, 0, None
+            for slot in sorted(slots):
+                balance += slots[slot]
+                high = max(high, balance)
+                if balance < low:
+                    low, at = balance, slot
+            want[key] = (-low, high, at)
+        rows = jobs.opening_stock_needs(spark, source, lake=lake).collect()
+        assert want and {(r.station_id, r.service_date): tuple(r)[2:] for r in rows} == want and len(rows) == len(want)
+
+
+def test_stations_take_the_district_of_the_nearest(spark):
+    places = spark.createDataFrame(
+        [("b", 37.0, 127.0, "East"), ("a", 37.0, 127.2, "West"), ("middle", 37.0, 127.1, None), ("near b", 37.0, 127.01, None),
+         ("nowhere", None, None, None), ("no place", None, None, "North")], "station_id string, lat double, lon double, district string")
+    assert {r.station_id: r.district for r in districts.with_nearest_district(places).collect()} == {
+        "a": "West", "b": "East", "middle": "West", "near b": "East", "nowhere": None, "no place": "North"}
+    balance = spark.createDataFrame([("b", 1, 3), (" near b", 9, 1), ("near b", 0, 2), ("unknown", 2, 0), (None, 0, 6), ("", 1, 1)],
+                                    "station_id string, rush_outflow bigint, rush_inflow bigint").selectExpr("*", "rush_inflow - rush_outflow AS rush_net_flow")
+    assert {tuple(r) for r in districts.district_balance(balance, places).collect()} == {("East", 2, 1, 10, 6, -4), (None, 1, 1, 3, 7, 4)}
+    assert {r.district for r in districts.with_nearest_district(places.where("district IS NULL")).collect()} == {None}
+
+
+def test_district_flows_cover_every_trip(spark):
+    for scale in ("odd", "sf0.001"):
+        rows = jobs.district_shortages(spark, data_dir(scale)).collect()
+        trips = gold.balanced_rush_hour_rebalancing(spark, data_dir(scale)).groupBy().sum("rush_outflow").first()[0]
+        assert sum(r.rush_net_flow for r in rows) == 0 and sum(r.rush_outflow for r in rows) == trips
+        assert len({r.district for r in rows}) == len(rows)
