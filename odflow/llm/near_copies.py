@@ -149,14 +149,17 @@ def _leader_pairs(rows: DataFrame, facts: DataFrame, percent: int, mixed: bool)
 
 def _tile_pairs(rows: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs from different groups in tiles of one shingle and two neighbouring size bands. Similar sets
-    differ in size by less than a band."""
+    differ in size by less than a band. A pair that shares a run of rare shingles, as copies of one passage do,
+    is found at the first of the run only."""
     step = max(math.log(100 / percent), 1e-3) * (1 + 1e-9)
-    row = F.struct("key", "n", "place", "signature", "group")
+    row = F.struct("key", "n", "place", "signature", "group", "before")
     rows = rows.join(facts.select("key", "signature"), "key").withColumn("band", F.floor(F.log("n") / step))
     x = rows.select("shingle", "band", row.alias("x"))
     y = rows.select("shingle", F.explode(F.array("band", F.col("band") - 1)).alias("band"), row.alias("y"))
     once = F.struct("x.n", "x.key") < F.struct("y.n", "y.key")
-    return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & _can_overlap(percent) & _bits_agree(percent)).select(*_ends()).distinct()
+    first = ~F.coalesce(F.col("x.before") == F.col("y.before"), F.lit(False))
+    return x.join(y, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & once & first & _can_overlap(percent) & _bits_agree(percent)).select(
+        *_ends()).distinct()
 
 
 def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> DataFrame:
@@ -166,7 +169,9 @@ def _text_groups(docs: DataFrame, text_col: str, width: int, percent: int) -> Da
     sketches = stored(texts.mapInPandas(_sketches(rarity, width, percent), "key long, n int, signature array<long>, bitmap array<long>, rare array<long>")
                       .dropDuplicates(["key"]), "sketches")
     facts = sketches.select("key", "n", "signature")
-    shared = stored(_apart(sketches.select("key", "n", F.posexplode("rare").alias("place", "shingle")), "key"), "shared")
+    rare = sketches.select("key", "n", "rare", F.posexplode("rare").alias("place", "shingle")).select(
+        "key", "n", "place", "shingle", F.get("rare", F.col("place") - 1).alias("before"))
+    shared = stored(_apart(rare, "key"), "shared")
     links, groups = None, None
     for pairs_of in (partial(_leader_pairs, mixed=False), partial(_leader_pairs, mixed=True), _tile_pairs):
         grouped = shared.withColumn("component", F.lit(None).cast("long")) if groups is None else shared.join(
