@@ -47,7 +47,12 @@ SENTENCES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc0-waiver": "...has waived all copyright and related or neighboring rights to...",
     "cc0-title": "CC0 1.0 Universal",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
     "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl-title": "Mozilla Public License Version 2.0",
     "reserved": "All rights reserved.",
 }
 # Licence rules: the identifiers that must follow each other, with only other text between them.
@@ -67,12 +72,17 @@ RULES = [
     ("Unlicense", ["unlicense"]),
     ("CC0-1.0", ["cc0-waiver"]),
     ("CC0-1.0", ["cc0-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl2.1-title"]),
     ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("MPL-2.0", ["mpl-title"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 # The words before a licence's name; "<notice>" stands for them in a known sentence.
 NOTICE = (r"(?:(?:this \w+ is )?(?:released|licensed|distributed|available|published) under(?: the terms of)?(?: the| an?)?"
-          r"|spdx license identifier)")
+          r"|this \w+ is|spdx license identifier|license)")
 
 
 def _add_gnu_licences() -> None:
@@ -106,8 +116,9 @@ _add_gnu_licences()
 _add_creative_commons()
 for _licence, _names in NAMES.items():
     for _name in _names:
-        SENTENCES[f"notice of {_name}"] = f"<notice> {_name}"
-        RULES.append((_licence, [f"notice of {_name}"]))
+        for _end in ("", " licensed"):
+            SENTENCES[f"notice of {_name}{_end}"] = f"<notice> {_name}{_end}"
+            RULES.append((_licence, [f"notice of {_name}{_end}"]))
 
 
 def normalised(sentence: str) -> str:
@@ -118,7 +129,7 @@ def normalised(sentence: str) -> str:
 def _marked(text: Column) -> Column:
     """The lower-case words of a text, with a line feed between two where a sentence may begin or end, else a blank."""
     later = F.regexp_replace(F.lower(text), r"(?<=\d)\+", " or later")
-    cut = F.regexp_replace(later, r"(?<=[.;:!?]|\b\w\))\s+|[\r\n]+", "\n")
+    cut = F.regexp_replace(later, r"(?<=[.;:!?]|\b\w\)|license,)\s+|[\r\n]+", "\n")
     words = F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " ")
     return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
 
@@ -158,8 +169,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Unlicense, CC0-1.0, the six Creative Commons licences in versions 3.0 and 4.0, and "All rights reserved", which
     is also named beside a licence. Other licences are not recognised; ``sentences`` and ``rules`` replace the tables.
 
-    A known sentence counts where it begins and ends at a line end, after ``. ; : ! ?`` followed by white space,
-    or after a list mark such as ``1)``. Inside it, line breaks, comment marks and punctuation of any length make no difference. The known
+    A known sentence counts where it begins and ends at a line end, after ``. ; : ! ?`` or "license," followed by
+    white space, or after a list mark such as ``1)``. Inside it, line breaks, comment marks and punctuation of any length make no difference. The known
     sentences give the document's sequence of identifiers; a rule matches where its identifiers stand next to
     each other in it. A match inside a longer one is dropped. Rows with null or empty texts have none; repeated
     rows give equal rows. Each text is read on its own, so no row is moved.

@@ -188,6 +188,21 @@ def test_notice_after_long_padding_is_found(spark):
     assert _licences(spark, "-" * 50_000 + " Released under the MIT License.", "Released" + " " * 50_000 + "under the MIT License.") == [["MIT"]] * 2
 
 
+def test_titles_and_short_notices_are_known(spark):
+    texts = {
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone may copy it": ["GPL-3.0-only"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nPreamble": ["GPL-2.0-only"],
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": ["MPL-2.0"],
+        "About. License: MIT": ["MIT"],
+        "This project is MIT licensed.": ["MIT"],
+        "It is old.\nReleased under the MIT license, see LICENSE.": ["MIT"],
+        "Licensed under the GNU General Public License, version 2 or later.": ["GPL-2.0-or-later"],
+        "This project is mit einem Hund. The license, in short, is long.": [],
+    }
+    rows = licenses.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {list(texts)[r.doc_id]: r.licences for r in rows} == texts
+
+
 def test_common_licences_are_known(spark):
     terms = "{} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n" \
             "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
