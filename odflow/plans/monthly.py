@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.operators import enrich, flow
-from odflow.plans import forecast, gold, ingest, inputs, months, silver
+from odflow.plans import forecast, gold, ingest, inputs, months, refresh, silver
 from odflow.sources.tables import Lakehouse
 
 TABLES = (months.MONTH_TABLE, ingest.RAW_TABLE, ingest.MASTER_TABLE, ingest.INFO_TABLE, silver.ENRICHED_TABLE,
@@ -20,8 +19,8 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     and returns the row count of every table at the end of the run.
 
     Each step replaces the tables it writes in one step each (the month table only its
-    month), so a rerun after a stop gives the same tables. What one step wrote is what the next ones
-    read, even if another run writes the same tables meanwhile.
+    month), so a rerun after a stop gives the same tables. The enriched, net-flow, rebalancing and feature tables
+    are computed again only for the months whose raw trips have changed since the last run.
     """
     raw = inputs.raw_trips(spark, source)
     lines = inputs.landed_lines(spark, source)
@@ -29,10 +28,7 @@ def run_month(spark: SparkSession, source: str, lake: Lakehouse, as_of=months.AS
     month = months.store_previous_month(raw, lake, as_of)
     od_raw, stations, info = ingest.store_bronze(raw, lines, inputs.station_master(spark, source),
                                                  inputs.station_sheet(spark, source), lake)
-    enriched = lake.write(enrich.enrich_trips(od_raw, stations), *silver.ENRICHED_TABLE)
-    net = lake.write(flow.net_flow(enriched), *gold.NET_FLOW_TABLE)
-    rush = lake.write(flow.rush_balance(net), *gold.RUSH_TABLE)
-    feats = lake.write(flow.demand_features(net), *gold.FEATURES_TABLE, sort_within=gold.FEATURE_ORDER)
+    enriched, net, rush, feats = refresh.follow_raw_trips(od_raw, stations, lake)
     run = forecast.all_stations_run(spark, source, features_df=feats)
     forecast.save_model(run, forecast.demand.training_rows(feats).filter("NOT is_test"), lake)
     forecast.record_runs(spark, [run], lake)

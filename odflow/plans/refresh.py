@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from functools import reduce
 
@@ -9,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions import months as M
+from odflow.functions import parsing as P
 from odflow.operators import enrich, flow
 from odflow.plans import gold, inputs, silver
 from odflow.plans.ingest import landed_rows
 from odflow.sources.tables import Lakehouse, input_version
 
 TABLES = (silver.ENRICHED_TABLE, gold.NET_FLOW_TABLE, gold.RUSH_TABLE, gold.FEATURES_TABLE)
+_STATES = "months "   # begins the tag of a table that lists the state of each of its months
 
 
 def _month() -> Column:
@@ -59,6 +62,46 @@ def add_trips(new: DataFrame, master: DataFrame, lake: Lakehouse, tag: str) -> l
     return changed
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """Row count and sum of row hashes of a group: equal for equal rows in any order, repeated ones included."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")))
+
+
+def month_states(raw: DataFrame, master: DataFrame) -> dict[str | None, str]:
+    """Per month of raw trips (None for unreadable dates) what tells one state of its rows, or of the stations, from another."""
+    stations = master.agg(_fingerprint(master)).first()[0]
+    months = raw.groupBy(M.month_of(P.compact_date("service_date"))).agg(_fingerprint(raw))
+    return {month: f"{state}/{stations}" for month, state in months.collect()}
+
+
+def follow_raw_trips(raw: DataFrame, master: DataFrame, lake: Lakehouse) -> list[DataFrame]:
+    """Bring the four tables in line with the raw trips, and return them in the order of ``TABLES``.
+
+    One pass over the raw trips finds the months whose rows were added, removed or corrected since each table was
+    written. Only these are computed again; all others keep their files. The result equals a rebuild of the whole
+    history, which happens if a table is new, was written by another job, or if the station master has changed.
+    A run after a stop makes the writes that are missing. Runs with different trips must follow one another.
+    """
+    now = month_states(raw, master)
+    tag = _STATES + json.dumps(sorted(now.items(), key=str))
+
+    def trips_of(months):
+        wanted = F.coalesce(M.month_of(P.compact_date("service_date")), F.lit("")).isin([m or "" for m in months or []])
+        return raw if months is None else raw.filter(wanted)
+
+    def step(table, make, order=()):
+        last = lake.tag(*table) or ""
+        if last == tag:
+            return lake.reopen(*table)
+        old = dict(json.loads(last.removeprefix(_STATES))) if last.startswith(_STATES) else None
+        months = None if old is None else [m for m in {**old, **now} if old.get(m) != now.get(m)]
+        return lake.write(make(months), *table, by=_month(), only_given=months is not None, values=months, sort_within=order, tag=tag)
+    return [step(silver.ENRICHED_TABLE, lambda months: enrich.enrich_trips(trips_of(months), master)),
+            step(gold.NET_FLOW_TABLE, lambda months: flow.net_flow(lake.read(*silver.ENRICHED_TABLE, values=months))),
+            step(gold.RUSH_TABLE, lambda months: flow.rush_balance(lake.read(*gold.NET_FLOW_TABLE, values=months))),
+            step(gold.FEATURES_TABLE, lambda months: flow.demand_features(lake.read(*gold.NET_FLOW_TABLE, values=months)), gold.FEATURE_ORDER)]
+
+
 def changed_months_refresh(spark: SparkSession, source: str, lake: Lakehouse | None = None) -> DataFrame:
     """Adds the newly landed rows to the tables of the trip history; returns the rows per table and month, and whether
     the month was written again.

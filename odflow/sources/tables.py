@@ -201,6 +201,13 @@ class Lakehouse:
             raise FileNotFoundError(f"table {layer}.{name} was never written under {self.root}")
         return self._rows(layer, name, version if values is None else version.where(set(values).__contains__))
 
+    def reopen(self, layer: str, name: str) -> DataFrame:
+        """The current version, which the table's name in SQL follows from now on, as after a write."""
+        version = self.versions(layer, name).get()
+        if self.named:
+            self.register(layer, name, version)
+        return self._rows(layer, name, version)
+
     def exists(self, layer: str, name: str) -> bool:
         """Whether the table has been written."""
         return bool(self.versions(layer, name).numbers())

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import golden
@@ -48,6 +49,32 @@ def test_stopped_update_is_completed(spark, lake, monkeypatch):
     assert _rows(lake.read(*silver.ENRICHED_TABLE)) == _rows(every) and _rows(lake.read(*gold.NET_FLOW_TABLE)) == _rows(flow.net_flow(every))
 
 
+def test_tables_follow_added_removed_and_corrected_trips(spark, lake, monkeypatch):
+    trip = lambda day, count, hhmm="0740": (day, hhmm, "ST-1", "ST-2", count, "30", "6000")
+    old = [trip("20260105", "1"), trip("20260210", "2"), trip("20260310", "3"), trip("20260410", "4")]
+    new = [trip("20260105", "1"), trip("20260210", "5"), trip("20260310", "3"), trip("20260310", "3"), trip("20260501", "6"), trip("bad", "7")]
+    master = golden.master_df(spark)
+    refresh.follow_raw_trips(golden.raw_df(spark, old), master, lake)
+    before = {t: dict(lake.versions(*t).get().folders) for t in refresh.TABLES}
+    with monkeypatch.context() as stopped:   # as if the run ended after the first table
+        stopped.setattr(flow, "net_flow", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            refresh.follow_raw_trips(golden.raw_df(spark, new), master, lake)
+    found = refresh.follow_raw_trips(golden.raw_df(spark, new), master, lake)
+    every = enrich.enrich_trips(golden.raw_df(spark, new), master)
+    net = flow.net_flow(every)
+    for table, got, want in zip(refresh.TABLES, found, (every, net, flow.rush_balance(net), flow.demand_features(net))):
+        assert _rows(got) == _rows(want) and got.count() > 0
+        now = dict(lake.versions(*table).get().folders)
+        assert set(now) == {"202601", "202602", "202603", "202605", None}
+        assert {m for m in now if now[m] == before[table].get(m)} == {"202601"}
+    numbers = [lake.versions(*t).numbers() for t in refresh.TABLES]
+    refresh.follow_raw_trips(golden.raw_df(spark, new[::-1]), master, lake)
+    assert numbers == [lake.versions(*t).numbers() for t in refresh.TABLES]
+    moved = master.withColumn("lat", F.lit("37.9"))
+    assert _rows(refresh.follow_raw_trips(golden.raw_df(spark, new), moved, lake)[0]) == _rows(enrich.enrich_trips(golden.raw_df(spark, new), moved))
+
+
 def test_rollback_restores_the_load_before(spark):
     found = {(r.table_name, r.version): (r.row_count, r.outflow) for r in refresh.table_rollback(spark, data_dir("sf0.001")).collect()}
     for table in ("station_net_flow", "rush_hour_rebalancing"):
