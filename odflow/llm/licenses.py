@@ -128,8 +128,9 @@ def normalised(sentence: str) -> str:
 
 def _marked(text: Column) -> Column:
     """The lower-case words of a text, with a line feed between two where a sentence may begin or end, else a blank."""
-    later = F.regexp_replace(F.lower(text), r"(?<=\d)\+", " or later")
-    cut = F.regexp_replace(later, r"(?<=[.;:!?]|\b\w\)|license,)\s+|[\r\n]+", "\n")
+    # Looking for the plus sign or blank first spares most characters a look at what stands before them.
+    later = F.regexp_replace(F.lower(text), r"(?=\+)(?<=\d)\+", " or later")
+    cut = F.regexp_replace(later, r"(?=\s)(?:(?<=[.;:!?]|\b\w\)|license,)\s+|[\r\n]+)", "\n")
     words = F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " ")
     return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
 
