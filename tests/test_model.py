@@ -108,3 +108,11 @@ def test_both_models_are_scored_on_the_same_rows(spark, runs):
     kept = {r.station_id for r in forecast.outlier_station_filter(spark, src).select("station_id").distinct().collect()}
     errors = [abs(r.outflow - r.prediction) for r in forecast.holdout_predictions(spark, src).collect() if r.station_id in kept]
     assert len(errors) == removed.test_rows and got["all_stations"].mae == pytest.approx(sum(errors) / len(errors))
+
+
+def test_tasks_of_a_fit_follow_the_cores(spark, monkeypatch):
+    most = 2 * spark.sparkContext.defaultParallelism
+    assert demand._fit_partitions(spark.range(0)) == demand._fit_partitions(spark.range(10_000)) == 1
+    assert demand._fit_partitions(spark.range(10_001)) == 2
+    monkeypatch.setattr(demand, "GROUPS_PER_TASK", 1)
+    assert demand._fit_partitions(spark.range(100 * most)) == most
