@@ -107,3 +107,8 @@ def test_agg_basis_filter(spark):
     all_rows = enrich.enrich_trips(raw, master_df(spark)).count()
     start = enrich.enrich_trips(raw, master_df(spark), agg_basis="start").count()
     assert (all_rows, start) == (7, 6)
+
+
+def test_trips_are_shuffled_once_for_the_features(spark):
+    features = flow.demand_features(flow.net_flow(_enriched(spark).checkpoint()))
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
