@@ -1,7 +1,7 @@
 """Large tables are read and shuffled in small parts, so that sorts and sums fit in memory."""
 
 from golden import master_df, raw_df
-from odflow.plans import forecast, ingest
+from odflow.plans import audits, forecast, ingest
 from odflow.session import SMALL_PARTS, small_parts
 
 
@@ -33,10 +33,11 @@ def test_tables_are_written_in_small_parts(spark, lake, monkeypatch):
     assert seen == [SMALL_PARTS]
 
 
-def test_features_are_made_in_small_parts(spark, tmp_path, monkeypatch):
+def test_features_and_repeated_rows_are_made_in_small_parts(spark, tmp_path, monkeypatch):
     raw_df(spark).write.parquet(f"{tmp_path}/od_trips_raw.parquet")
     master_df(spark).write.parquet(f"{tmp_path}/station_master.parquet")
     seen, make, frame = [], type(spark.range(1)).checkpoint, type(spark.range(1))
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: (seen.append(_settings(spark)), make(df, *a, **k))[1])
     forecast.features(spark, str(tmp_path))
-    assert seen == [SMALL_PARTS]
+    audits.raw_duplicate_audit(spark, str(tmp_path))
+    assert seen == [SMALL_PARTS] * 2
