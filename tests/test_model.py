@@ -116,3 +116,15 @@ def test_tasks_of_a_fit_follow_the_cores(spark, monkeypatch):
     assert demand._fit_partitions(spark.range(10_001)) == 2
     monkeypatch.setattr(demand, "GROUPS_PER_TASK", 1)
     assert demand._fit_partitions(spark.range(100 * most)) == most
+
+
+def test_rows_to_fit_on_stay_few_with_many_stations(spark, monkeypatch):
+    n = F.col("id") % 200
+    rows = spark.range(4000).select(F.format_string("ST-%03d", n).alias("station_id"), F.lit(1).alias("weekday"), F.lit(8).alias("hour"),
+                                    F.lit("morning_rush").alias("day_part"), F.when(n < 100, 0).otherwise(10).alias("outflow"),
+                                    (F.col("id") < 400).alias("is_test"))
+    sizes = []
+    monkeypatch.setattr(demand, "_fit_partitions", lambda groups: sizes.append(groups.count()) or 1)
+    model = demand.fit_demand(rows, demand.BoostingParams(n_estimators=2, max_bins=16))
+    assert len(sizes) == 1 and 2 <= sizes[0] <= 16
+    assert demand.error_metrics(model.transform(rows.filter("is_test")))[0] < 0.5
