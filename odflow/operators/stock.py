@@ -12,12 +12,13 @@ def opening_stock(trips: DataFrame) -> DataFrame:
     Takes valid typed trips. In its slot a trip row takes bikes from its origin and brings as many to its destination.
     ``bikes_needed`` is how far the day's running balance falls below 0, ``docks_needed`` how far it rises above,
     ``lowest_at`` the first slot of the lowest balance, NULL if no bike was needed. Rows without a date or slot and
-    sides without a station id are left out. A busy station costs one row per slot, as slots are summed before any row moves.
+    sides without a station id are left out. Rows move once, to the day of their station; slots and balances are summed there.
     """
     side = lambda leg, bikes: F.struct(F.trim(f"{leg}_id").alias("station_id"), bikes.cast("bigint").alias("bikes"))
     sides = F.explode(F.array(side("origin", -F.col("trip_count")), side("dest", F.col("trip_count")))).alias("side")
     slots = (trips.where("service_date IS NOT NULL AND hhmm IS NOT NULL").select("service_date", "hhmm", sides)
              .select("side.station_id", "service_date", "hhmm", "side.bikes").where("station_id <> ''")
+             .repartition("station_id", "service_date")
              .groupBy("station_id", "service_date", "hhmm").agg(F.sum("bikes").alias("bikes")))
     so_far = Window.partitionBy("station_id", "service_date").orderBy("hhmm")
     days = slots.withColumn("balance", F.sum("bikes").over(so_far)).groupBy("station_id", "service_date").agg(

@@ -76,6 +76,7 @@ def test_opening_stock_of_small_days(spark):
     got = {r.station_id: (r.bikes_needed, r.docks_needed, r.lowest_at) for r in stock.opening_stock(trips).collect()}
     assert got == {"a": (3, 2, 1000), "b": (2, 3, 1500), "c": (0, 0, None), "d": (0, 3, None)}
     assert stock.opening_stock(trips.limit(0)).count() == 0
+    assert stock.opening_stock(trips)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
 def test_opening_stock_equals_a_walk_through_each_day(spark, lake):
