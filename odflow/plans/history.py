@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 
 from odflow.functions import months as M
 from odflow.operators.enrich import is_valid, type_trips
+from odflow.operators.ranking import rank_all
 from odflow.plans import inputs
+from odflow.session import checkpoint_dir
 from odflow.sources.tables import RAW_FIELDS, Lakehouse
 
 REPAIRED_TABLE = ("bronze", "od_raw_repaired")
 
 
 def each_line_once(raw: DataFrame) -> DataFrame:
-    """Rows that agree in everything but their file become one, with the smallest file name."""
-    return raw.groupBy(*RAW_FIELDS).agg(F.min("source_file").alias("source_file")).select("source_file", *RAW_FIELDS)
+    """Rows that agree in everything but their file become one, with the smallest file name.
+
+    The few file names are numbered in their order first: the smallest number of each group is found by hashing, the
+    smallest text only by sorting all rows.
+    """
+    checkpoint_dir(raw.sparkSession)
+    names = raw.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+    files = F.broadcast(rank_all(names, ("source_file",), position="_file").select("source_file", "_file"))
+    once = raw.join(files, "source_file", "left").groupBy(*RAW_FIELDS).agg(F.min("_file").alias("_file"))
+    return once.join(files, "_file", "left").select("source_file", *RAW_FIELDS)
 
 
 def _per_month(raw: DataFrame, when: str) -> DataFrame:

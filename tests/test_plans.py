@@ -34,3 +34,9 @@ def test_flow_jobs_run_no_python(spark):
                audits.key_coverage(spark, src), gold.rush_hour_totals(spark, src)):
         plan = _plan(df)
         assert "Python" not in plan
+
+
+def test_history_repair_sorts_no_rows(spark):
+    from odflow.plans import history, inputs
+    plan = _plan(history.each_line_once(inputs.raw_trips(spark, data_dir("sf0.001"))))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "SortMergeJoin" not in plan
