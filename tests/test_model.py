@@ -44,6 +44,18 @@ def test_forecast_never_negative_and_covers_rows(spark, runs):
     assert fc.filter(F.col("predicted_outflow") < 0).count() == 0
 
 
+def test_rows_that_look_alike_are_scored_once(spark, runs):
+    src, run = runs
+    rows = demand.training_rows(forecast.features(spark, src))
+    odd = rows.limit(3).withColumn("station_id", F.lit("no such station")).withColumn("hour", F.lit(None).cast("long"))
+    rows = rows.union(odd)
+    columns = [*demand.ROW_KEY, "outflow", "prediction"]
+    each = run.model.transform(rows).select(columns).collect()
+    assert sorted(map(str, demand.predict(run.model, rows).select(columns).collect())) == sorted(map(str, each))
+    plan = forecast.forecast_rows(run.model, rows.drop("is_test"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
 def test_encoder_matches_station_codes(spark, runs):
     src, run = runs
     feats = forecast.features(spark, src)
