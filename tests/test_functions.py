@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.functions import months as M
 from odflow.functions import parsing as P
@@ -42,6 +43,15 @@ def test_compact_date(spark):
     assert got == [dt.date(2026, 3, 2), dt.date(2026, 3, 2), None, None, None, None, None]
 
 
+def test_compact_date_reads_as_the_pattern_does(spark):
+    days = [f"{y}{m:02}{d:02}" for y in ("0001", "1900", "2000", "2026", "9999") for m in range(14) for d in range(33)]
+    odd = ["20260302\n", "20260302\r", "\t20260302", "202603021", "+2026030", "2026 302"]
+    df = one_col(spark, days + odd).select("v", P.compact_date("v").alias("d"), F.try_to_date("v", "yyyyMMdd").alias("want"))
+    rows = df.collect()
+    assert [r.d for r in rows[:len(days)]] == [r.want for r in rows[:len(days)]]
+    assert [r.d for r in rows[len(days):]] == [None] * len(odd)
+
+
 def test_weekday_starts_sunday(spark):
     df = spark.createDataFrame([(dt.date(2026, 3, 1),), (dt.date(2026, 3, 2),), (dt.date(2026, 3, 7),)], "d date")
     assert [r.w for r in df.select(P.weekday_of("d").alias("w")).collect()] == [0, 1, 6]
